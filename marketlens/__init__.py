@@ -12,3 +12,19 @@ composes with ``DataFrame.transform`` and lets Catalyst plan the whole job:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value into pandas-UDF closures.
+
+    Grouped-map and map-in-pandas steps then run on executors that do not
+    have the package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

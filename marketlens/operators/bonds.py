@@ -240,9 +240,19 @@ def explode_cashflows(flows: DataFrame, keep: list[str] | None = None) -> DataFr
     periods = flows.select(*cols, F.explode(F.sequence(F.lit(1), F.col("n_flows"))).alias("period_no"))
     k = F.col("period_no")
     out = periods.withColumns({"pay_date": pay_date(k), "cashflow": cashflow(k)})
+    prev_month = F.date_format(pay_date(k - 1), "yyyy-MM")
     out = out.withColumns({"year": F.year("pay_date"), "month": F.date_format("pay_date", "yyyy-MM")})
+    # 1 on a trade's first payment in a calendar month: counts paying trades without a distinct
+    out = out.withColumn("first_in_month", F.when((k == 1) | (prev_month != F.col("month")), 1).otherwise(0))
     return out.select(*keep, F.col("period_no").cast("int"), "pay_date", "cashflow", "n_flows", "aligned",
-                      "freq_per_year", "year", "month")
+                      "freq_per_year", "year", "month", "first_in_month")
+
+
+def book_ladder(flows: DataFrame) -> DataFrame:
+    """Inflow and paying-trade count per (book, month) from exploded flows."""
+    return flows.groupBy("book", "month").agg(
+        F.sum("cashflow").alias("inflow"), F.sum("first_in_month").cast("long").alias("n_trades")
+    )
 
 
 def label_cashflows(exploded: DataFrame, pay_final_coupon: bool = False) -> DataFrame:

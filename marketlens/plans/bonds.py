@@ -154,19 +154,12 @@ def ledger_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_cashflow_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected inflows per trading book and month across its trades.
 
-    Flows are first summed per (trade, month) inside the trade partitioning,
-    so the (book, month) aggregate counts each trade once per month with a
-    plain partial count instead of a distinct-count exchange.
+    Each flow carries a flag for its trade's first payment in that month,
+    so paying trades are counted by a plain partial sum; ``book`` is a
+    skewed key, and both sums combine map-side before the exchange.
     """
-    flows = _flows(spark, data_dir)
-    per_trade = (
-        Y.explode_cashflows(flows, ["trade_id", "book"])
-        .groupBy("trade_id", "book", "month")
-        .agg(F.sum("cashflow").alias("_amount"))
-    )
-    return per_trade.groupBy("book", "month").agg(
-        F.sum("_amount").alias("inflow"), F.count(F.lit(1)).alias("n_trades")
-    )
+    flows = Y.explode_cashflows(_flows(spark, data_dir), ["trade_id", "book"])
+    return Y.book_ladder(flows)
 
 
 def isin_yield_profile(spark: SparkSession, data_dir: str) -> DataFrame:
