@@ -30,7 +30,7 @@ from marketlens.sources.bond_tickets import FREQUENCIES
 
 # Bracket of nominal annual yields (as fractions) searched by the solver.
 YIELD_LO, YIELD_HI = -0.99, 10.0
-BISECTION_STEPS = 60
+BISECTION_STEPS = 48
 
 
 def _freq_per_year(frequency: Column) -> Column:
@@ -183,7 +183,9 @@ def solve_yield(f: Column, n: Column, coupon: Column, last: Column, target: Colu
 
     The price falls as the yield rises, so the root is unique; it is found
     by ``BISECTION_STEPS`` halvings of [YIELD_LO, YIELD_HI] inside one
-    ``aggregate``, evaluating the closed-form price at each midpoint.
+    ``aggregate``, evaluating the closed-form price at each midpoint.  48
+    halvings leave a bracket of 4e-14, far below the 1e-8 (1e-6 percent)
+    the yields are quoted to.
     """
 
     def pv(y):
