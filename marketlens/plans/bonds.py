@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from marketlens.operators import bonds as Y
 from marketlens.operators.behavior import approx_quartiles
 from marketlens.operators.quantiles import exact_median
-from marketlens.sources.bond_tickets import checked_tickets, load_valid_trades, quarantined_trades, valid_trades
+from marketlens.sources.bond_tickets import (
+    TICKET_COLUMNS,
+    checked_tickets,
+    load_valid_trades,
+    quarantined_trades,
+    valid_trades,
+)
 from marketlens.sources.tables import read_table
 
 
@@ -40,7 +46,7 @@ def bond_trade_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_validated_trades(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Write valid trades and quarantined tickets (with their status) as parquet tables."""
-    tickets = checked_tickets(read_table(spark, data_dir, "bond_trades"))
+    tickets = checked_tickets(read_table(spark, data_dir, "bond_trades"), TICKET_COLUMNS)
     paths = {"valid": f"{out_dir.rstrip('/')}/valid_trades", "quarantine": f"{out_dir.rstrip('/')}/quarantined_trades"}
     valid_trades(tickets).write.mode("overwrite").parquet(paths["valid"])
     quarantined_trades(tickets).write.mode("overwrite").parquet(paths["quarantine"])

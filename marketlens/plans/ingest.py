@@ -145,9 +145,9 @@ def write_return_files(spark: SparkSession, data_dir: str, out_dir: str) -> Data
 
     Rows are range-partitioned by (file, series, rank), so one large export
     is written by many tasks in order (part files sort in rank order) and
-    no export is gathered in a single task.  Each file becomes a folder named
-    ``<behavior>_<event>_ReturnAnalysis.csv`` holding its parts; re-running
-    replaces the exports.
+    no export is gathered in a single task.  Each export is the partition
+    folder ``file_name=<behavior>_<event>_ReturnAnalysis.csv`` holding its
+    CSV parts; re-running replaces the exports (overwrite mode).
     """
     ranked = _ranked_with_file(spark, data_dir)
     cols = ["series_id", "event", "behavior", "obs_date", "price", "current_price", "days", "return_pct", "cagr_pct", "rank"]

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -318,7 +319,10 @@ def _scored(rows: DataFrame, features: list[str], models: list[str], scenario: D
                 F.lit(None).cast("double").alias("target"), F.lit("scenario").alias("role"), F.col("step").cast("int"),
             )
         )
-    return labelled.groupBy("series_id").applyInPandas(_fit_models(models, features), SCORED_SCHEMA)
+    scored = labelled.groupBy("series_id").applyInPandas(_fit_models(models, features), SCORED_SCHEMA)
+    # the fits feed several branches (sizes, metrics, residual deviation,
+    # scenario rows): keep their output instead of refitting per branch
+    return scored.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _comparison(scored: DataFrame, actual_col, pred_col) -> DataFrame:

@@ -35,6 +35,10 @@ TICKET_COLUMNS = [
     "booked_at",
 ]
 
+# Columns the pricing and reporting jobs use; free-text issuer and booking
+# stamps are left out of their scans.
+PRICING_COLUMNS = [c for c in TICKET_COLUMNS if c not in ("issuer", "booked_at")]
+
 VALID, MISSING_TERM, BAD_FREQUENCY = "valid", "missing_term", "bad_frequency"
 
 
@@ -59,12 +63,18 @@ def ticket_status(df: DataFrame) -> Column:
     )
 
 
-def checked_tickets(bond_trades: DataFrame) -> DataFrame:
-    """One row per trade_id with the normalised frequency and a ``status``."""
+def checked_tickets(bond_trades: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per trade_id with the normalised frequency and a ``status``.
+
+    ``columns`` (default: the pricing columns) must include every term;
+    since copies of a ticket are identical in every column, a distinct over
+    any column set containing ``trade_id`` keeps exactly one row per trade.
+    """
     doubles = ["face_value", "price", "coupon_rate_pct", "accrued_interest"]
-    cols = [nan_to_null(F.col(c)).alias(c) if c in doubles else F.col(c) for c in TICKET_COLUMNS]
-    # Copies are identical in every column: a hash distinct inside the
-    # trade_id partitioning removes them without a sort-based aggregate.
+    wanted = list(columns or PRICING_COLUMNS)
+    cols = [nan_to_null(F.col(c)).alias(c) if c in doubles else F.col(c) for c in wanted]
+    # A hash distinct inside the trade_id partitioning removes the copies
+    # without a sort-based aggregate.
     once = bond_trades.select(*cols).repartition("trade_id").distinct()
     normalized = once.withColumn("frequency", normalized_frequency(F.col("frequency")))
     return normalized.withColumn("status", ticket_status(normalized))
