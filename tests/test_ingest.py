@@ -80,5 +80,6 @@ def test_return_exports_are_named_and_complete(spark, data_root, tmp_path):
     assert {n for n in os.listdir(out) if n.startswith("file_name=")} == {f"file_name={n}" for n in names}
     again = ingest.write_return_files(spark, folder, out)
     assert again.count() == listing.count()
-    assert spark.read.option("header", True).csv(out).count() == sum(names.values())
-    assert written.where(F.col("rank").isNull()).count() == 0
+    rewritten = spark.read.option("header", True).csv(out)
+    assert rewritten.count() == sum(names.values())
+    assert rewritten.where(F.col("rank").isNull()).count() == 0
