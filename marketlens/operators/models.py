@@ -162,6 +162,19 @@ def linear_predict(rows: DataFrame, coefs: DataFrame, features: list[str], out:
 # --- k nearest neighbours -----------------------------------------------------------
 
 
+def spread_groups(df: DataFrame, key: str = "series_id") -> DataFrame:
+    """Hash-partition by ``key`` into at least as many partitions as the cluster has cores.
+
+    Grouped Python steps are CPU-bound on few bytes, so size-based
+    partition coalescing would starve them of parallelism; an explicit
+    partition count keeps one group per task spread over all executors.
+    """
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, key)
+
+
+
 def _knn_group(k: int, features: list[str]):
     def predict(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("obs_date", kind="stable")
@@ -201,7 +214,7 @@ def knn_predict(rows: DataFrame, features: list[str], k: int = 5, role: Column |
     chunking the distance matrix.
     """
     role = F.lit(2) if role is None else role
-    data = rows.select("series_id", "obs_date", *features, "target", role.cast("int").alias("_role"))
+    data = spread_groups(rows.select("series_id", "obs_date", *features, "target", role.cast("int").alias("_role")))
     return data.groupBy("series_id").applyInPandas(
         _knn_group(k, features), "series_id string, obs_date date, predicted double"
     )

@@ -9,6 +9,7 @@ rows in one task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -175,7 +176,8 @@ def isin_yield_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     counts and extremes are partial aggregates and the median is the
     bracketed exact median.
     """
-    y = _yields(spark, data_dir)
+    # the narrow yield projection feeds the statistics and the median
+    y = _yields(spark, data_dir).select("isin", "ytm_pct", "settlement_date").persist(StorageLevel.MEMORY_AND_DISK)
     stats = y.groupBy("isin").agg(
         F.count(F.lit(1)).alias("n_trades"),
         F.count("ytm_pct").alias("n_solved"),

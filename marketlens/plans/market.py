@@ -9,6 +9,7 @@ and join below is keyed by ``series_id`` so it reuses that partitioning.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -279,7 +280,10 @@ def panel_behavior_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     Pooled (event, behavior) groups span the whole panel, so the median uses
     the bracketed exact median rather than a one-task percentile.
     """
-    entries = _valued_entries(spark, data_dir)
+    # the narrow entry projection feeds the pooled statistics and the median
+    entries = _valued_entries(spark, data_dir).select(
+        "event", "behavior", "series_id", "return_pct", "cagr_pct"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     keys = ["event", "behavior"]
     stats = entries.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_entries"),

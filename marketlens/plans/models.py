@@ -225,13 +225,13 @@ def _in_sample_tree_model(kind: str):
 def random_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """100-tree random forest (bootstrap, all features per split), in sample, per series."""
     rows = _standardized(spark, data_dir).select("series_id", "obs_date", *Z_VALUATION, "target")
-    return rows.groupBy("series_id").applyInPandas(_in_sample_tree_model("random_forest"), "series_id string, obs_date date, actual double, predicted double")
+    return M.spread_groups(rows).groupBy("series_id").applyInPandas(_in_sample_tree_model("random_forest"), "series_id string, obs_date date, actual double, predicted double")
 
 
 def gradient_boosting_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted trees (100 stages, depth 3, rate 0.1), in sample, per series."""
     rows = _standardized(spark, data_dir).select("series_id", "obs_date", *Z_VALUATION, "target")
-    return rows.groupBy("series_id").applyInPandas(_in_sample_tree_model("gradient_boosting"), "series_id string, obs_date date, actual double, predicted double")
+    return M.spread_groups(rows).groupBy("series_id").applyInPandas(_in_sample_tree_model("gradient_boosting"), "series_id string, obs_date date, actual double, predicted double")
 
 
 # --- per-series model comparison and forecasts --------------------------------------
@@ -319,7 +319,7 @@ def _scored(rows: DataFrame, features: list[str], models: list[str], scenario: D
                 F.lit(None).cast("double").alias("target"), F.lit("scenario").alias("role"), F.col("step").cast("int"),
             )
         )
-    scored = labelled.groupBy("series_id").applyInPandas(_fit_models(models, features), SCORED_SCHEMA)
+    scored = M.spread_groups(labelled).groupBy("series_id").applyInPandas(_fit_models(models, features), SCORED_SCHEMA)
     # the fits feed several branches (sizes, metrics, residual deviation,
     # scenario rows): keep their output instead of refitting per branch
     return scored.persist(StorageLevel.MEMORY_AND_DISK)
