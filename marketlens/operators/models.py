@@ -258,6 +258,13 @@ def leaderboard(metrics: DataFrame, digits: int = 2) -> DataFrame:
     )
 
 
+def chosen_models(board: DataFrame, models: list[str]) -> DataFrame:
+    """Leaderboard rows of the chosen models only, numbered in the order they were chosen."""
+    order = F.create_map(*[x for i, m in enumerate(models) for x in (F.lit(m), F.lit(i + 1))])
+    picked = board.where(F.col("model").isin(models))
+    return picked.withColumn("choice", F.element_at(order, F.col("model"))).orderBy("series_id", "choice")
+
+
 def metrics_long(board: DataFrame) -> DataFrame:
     """Unpivot to one row per (series, model, metric)."""
     renamed = board.select("series_id", "model", F.col("mae").alias("MAE"), F.col("rmse").alias("RMSE"), F.col("r2").alias("R²"))

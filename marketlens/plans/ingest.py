@@ -50,15 +50,28 @@ def _checked_for_date_column(parsed: DataFrame) -> DataFrame:
     )
 
 
-def ingest_valuation_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed market rows from raw exports; the latest line wins for a repeated date."""
-    parsed = _checked_for_date_column(V.parsed_lines(_lines(spark, data_dir)))
+def market_rows_from_lines(lines: DataFrame) -> DataFrame:
+    """Typed market rows from export lines; the latest line wins for a repeated date."""
+    parsed = _checked_for_date_column(V.parsed_lines(lines))
     good = parsed.where(F.col("obs_date").isNotNull())
     latest = F.max_by(F.struct(*[F.col(c) for c in MARKET_VALUES]), F.struct("line_no", "file_name"))
     rows = good.groupBy("series_id", "obs_date").agg(latest.alias("_v"))
     return rows.select("series_id", "obs_date", *[F.col(f"_v.{c}").alias(c) for c in MARKET_VALUES])
 
 
+def ingest_valuation_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed market rows from the raw export lines table."""
+    return market_rows_from_lines(_lines(spark, data_dir))
+
+
+def read_market_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Typed market rows straight from CSV export files (any Spark path or glob).
+
+    The series code is each file's base name; headers are resolved per file.
+    """
+    return market_rows_from_lines(V.read_lines(spark, paths))
+
+
 def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data lines whose date is missing or impossible, as delivered."""
     parsed = V.parsed_lines(_lines(spark, data_dir))

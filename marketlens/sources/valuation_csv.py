@@ -63,6 +63,22 @@ def parse_number(cell: Column) -> Column:
     return F.when(v.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), v.cast("double"))
 
 
+def read_lines(spark, paths: str | list[str]) -> DataFrame:
+    """Raw CSV export files as ``(file_name, line_no, line)`` rows.
+
+    Each export is one index's history (small), so a file is read whole as
+    one row and split into numbered lines; files are read in parallel.
+    Line ends (LF or CRLF) are removed; ``file_name`` is the file's path.
+    """
+    files = spark.read.text(paths, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("value")
+    )
+    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
+    return files.select("file_name", F.posexplode(F.split(body, r"\r?\n")).alias("_pos", "line")).select(
+        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line"
+    )
+
+
 def header_fields(lines: DataFrame) -> DataFrame:
     """One row per header field of every file: position, raw_name, column_name."""
     headers = lines.where(F.col("line_no") == 1).select("file_name", F.posexplode(csv_fields(F.col("line"))))

@@ -178,6 +178,15 @@ def test_regression_metrics_example(spark):
     assert (r["mae"], r["rmse"], r["r2"]) == (pytest.approx(0.5), pytest.approx(1.0), pytest.approx(0.2))
 
 
+def test_leaderboard_ranks_and_chosen_order(spark):
+    rows = [("S", "knn", 3, 1.0, 2.0, 0.5), ("S", "linear", 3, 1.0, 2.0, 0.125), ("S", "tree", 3, 0.5, 1.5, 0.9)]
+    metrics = spark.createDataFrame(rows, "series_id string, model string, n long, mae double, rmse double, r2 double")
+    board = {r["model"]: (r["rank"], r["r2"]) for r in M.leaderboard(metrics).collect()}
+    assert board == {"tree": (1, 0.9), "knn": (2, 0.5), "linear": (3, 0.12)}
+    chosen = [r["model"] for r in M.chosen_models(M.leaderboard(metrics), ["linear", "tree"]).collect()]
+    assert chosen == ["linear", "tree"]
+
+
 def test_standardize_and_split_sizes(spark):
     df = spark.createDataFrame([("S", D(2020, 1, i), float(i)) for i in (1, 2, 3)], "series_id string, obs_date date, x double")
     z = sorted(r["z_x"] for r in M.standardize(df, ["x"]).collect())

@@ -48,6 +48,20 @@ def test_iso_dates_and_reordered_columns(spark):
     assert (r["obs_date"], r["price"], r["dividend_yield"], r["pe"], r["pb"]) == (D(2021, 5, 4), 10.0, None, 12.0, None)
 
 
+def test_read_csv_files_from_paths(spark, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    (folder / "VX7.csv").write_text("\r\n".join(MESSY) + "\r\n")
+    (folder / "VX8.csv").write_text("IndexName,Price,P/E,Div Yield %\n2021-01-04,10,5,1.5\n2021-01-04,11,5,1.5\n")
+    rows = {(r["series_id"], r["obs_date"]): r["price"] for r in ingest.read_market_csv(spark, str(folder)).collect()}
+    assert rows == {
+        ("VX7", D(2020, 2, 1)): 100.0,
+        ("VX7", D(2020, 2, 3)): 101.0,
+        ("VX7", D(2020, 2, 4)): 103.0,
+        ("VX8", D(2021, 1, 4)): 11.0,  # the later line of a repeated date wins
+    }
+
+
 def test_curated_merge_is_idempotent(spark, tmp_path):
     def delivery(rows):
         return spark.createDataFrame(
