@@ -238,7 +238,7 @@ def gradient_boosting_predictions(spark: SparkSession, data_dir: str) -> DataFra
 
 VALUATION_MODELS = ["linear", "decision_tree", "random_forest", "gradient_boosting", "knn"]
 TECHNICAL_MODELS = ["random_forest", "decision_tree", "knn"]
-SCORED_SCHEMA = "series_id string, model string, role string, obs_date date, step int, actual double, predicted double"
+SCORED_SCHEMA = "series_id string, model string, role string, obs_date date, step int, price double, actual double, predicted double"
 
 
 def _fit_models(models: list[str], features: list[str], n_trees: int = 100):
@@ -248,7 +248,7 @@ def _fit_models(models: list[str], features: list[str], n_trees: int = 100):
         pdf = pdf.sort_values(["role", "obs_date", "step"], kind="stable")
         train = pdf[pdf["role"] == "train"].sort_values("obs_date", kind="stable")
         if train.empty:
-            return pd.DataFrame(columns=["series_id", "model", "role", "obs_date", "step", "actual", "predicted"])
+            return pd.DataFrame(columns=["series_id", "model", "role", "obs_date", "step", "price", "actual", "predicted"])
         raw = train[features].to_numpy(dtype=float)
         mean, sd = raw.mean(axis=0), raw.std(axis=0)
         sd = np.where(sd == 0, 1.0, sd)
@@ -282,6 +282,7 @@ def _fit_models(models: list[str], features: list[str], n_trees: int = 100):
                         "role": pdf["role"].to_numpy(),
                         "obs_date": pdf["obs_date"].to_numpy(),
                         "step": pdf["step"].to_numpy(),
+                        "price": pdf["price"].to_numpy(dtype=float),
                         "actual": pdf["target"].to_numpy(dtype=float),
                         "predicted": pred,
                     }
@@ -308,7 +309,7 @@ def _knn_numpy(xt: np.ndarray, yt: np.ndarray, xq: np.ndarray, k: int) -> np.nda
 def _scored(rows: DataFrame, features: list[str], models: list[str], scenario: DataFrame | None) -> DataFrame:
     split = M.assign_split(rows)
     labelled = split.select(
-        "series_id", "obs_date", *features, "target",
+        "series_id", "obs_date", *features, "target", "price",
         F.when(F.col("is_test"), F.lit("test")).otherwise(F.lit("train")).alias("role"),
         F.lit(None).cast("int").alias("step"),
     )
@@ -316,7 +317,8 @@ def _scored(rows: DataFrame, features: list[str], models: list[str], scenario: D
         labelled = labelled.unionByName(
             scenario.select(
                 "series_id", F.col("date").alias("obs_date"), *features,
-                F.lit(None).cast("double").alias("target"), F.lit("scenario").alias("role"), F.col("step").cast("int"),
+                F.lit(None).cast("double").alias("target"), F.lit(None).cast("double").alias("price"),
+                F.lit("scenario").alias("role"), F.col("step").cast("int"),
             )
         )
     scored = M.spread_groups(labelled).groupBy("series_id").applyInPandas(_fit_models(models, features), SCORED_SCHEMA)
@@ -336,18 +338,24 @@ def _comparison(scored: DataFrame, actual_col, pred_col) -> DataFrame:
     return M.rank_by_rmse(out, "rmse_rank").select("series_id", "model", "n_train", "n_test", "mae", "rmse", "r2", "rmse_rank")
 
 
-def valuation_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five regressors of price on valuation ratios per series, scored on a held-out fifth."""
-    rows = M.require_min_rows(M.valuation_features(load_market(spark, data_dir)), M.MIN_VALUATION_ROWS)
+def compare_valuation_models(market: DataFrame) -> DataFrame:
+    """Five regressors of price on valuation ratios per series of ``market`` rows."""
+    rows = M.require_min_rows(M.valuation_features(market), M.MIN_VALUATION_ROWS)
     scored = _scored(rows, M.VALUATION_FEATURES, VALUATION_MODELS, None)
     return _comparison(scored, F.col("actual"), F.col("predicted"))
 
 
+def valuation_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five regressors of price on valuation ratios per series, scored on a held-out fifth."""
+    return compare_valuation_models(load_market(spark, data_dir))
+
+
 def technical_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three regressors of ln(1 + price) on rolling features, scored in price units."""
     rows = M.technical_features(load_market(spark, data_dir))
     scored = _scored(rows, M.TECHNICAL_FEATURES, TECHNICAL_MODELS, None)
-    return _comparison(scored, F.expm1("actual"), F.expm1("predicted"))
+    # predictions map back to price units; the delivered price is the actual
+    return _comparison(scored, F.col("price"), F.expm1("predicted"))
 
 
 def _forecast(scored: DataFrame, log_space: bool) -> DataFrame:
@@ -359,7 +367,12 @@ def _forecast(scored: DataFrame, log_space: bool) -> DataFrame:
 
 def valuation_forecast(spark: SparkSession, data_dir: str, horizon: int = 7) -> DataFrame:
     """Per series and model: price over the next H days from drifted ratios, with a sigma band."""
-    rows = M.require_min_rows(M.valuation_features(load_market(spark, data_dir)), M.MIN_VALUATION_ROWS)
+    return forecast_valuation(load_market(spark, data_dir), horizon)
+
+
+def forecast_valuation(market: DataFrame, horizon: int = 7) -> DataFrame:
+    """Drift-scenario forecasts with bands for every series of ``market`` rows."""
+    rows = M.require_min_rows(M.valuation_features(market), M.MIN_VALUATION_ROWS)
     scenario = FC.drift_scenario(FC.latest_rows(rows), horizon)
     out = _forecast(_scored(rows, M.VALUATION_FEATURES, VALUATION_MODELS, scenario), log_space=False)
     scen = scenario.select("series_id", "step", "date", *M.VALUATION_FEATURES)
