@@ -2,8 +2,8 @@
 
 Everything per trade is an expression over that trade's row: the schedule
 size, payment dates and cash flows are closed-form functions of settlement,
-maturity and step, and the yield is solved by bisection inside one
-``aggregate`` over a closed-form price, so a portfolio of any size is priced
+maturity and step, and the yield is solved by bisection then Newton steps
+(``aggregate`` loops) over a closed-form price, so a portfolio of any size is priced
 map-side with no shuffle and no Python.
 
 Conventions (all whole coupon periods, no day count):
@@ -30,7 +30,8 @@ from marketlens.sources.bond_tickets import FREQUENCIES
 
 # Bracket of nominal annual yields (as fractions) searched by the solver.
 YIELD_LO, YIELD_HI = -0.99, 10.0
-BISECTION_STEPS = 48
+BISECTION_STEPS = 10
+NEWTON_STEPS = 6
 
 
 def _freq_per_year(frequency: Column) -> Column:
@@ -178,14 +179,31 @@ def present_value(y: Column, f: Column, n: Column, coupon: Column, last: Column)
     return coupon * _annuity(n - 1, r) + last * F.exp(-n * F.log1p(r))
 
 
+def _annuity_slope(m: Column, r: Column) -> Column:
+    """d/dr of the annuity factor; a two-term series near r = 0, where the closed form cancels."""
+    md = m.cast("double")
+    near = -md * (md + 1) / 2 + r * md * (md + 1) * (md + 2) / 3
+    far = (md * F.exp(-(md + 1) * F.log1p(r)) * r + F.expm1(-md * F.log1p(r))) / (r * r)
+    return F.when(F.abs(r) < 1e-4, near).otherwise(far)
+
+
+def present_value_slope(y: Column, f: Column, n: Column, coupon: Column, last: Column) -> Column:
+    """d price / d y of ``present_value`` (negative for positive flows)."""
+    r = y / f
+    nd = n.cast("double")
+    return (coupon * _annuity_slope(n - 1, r) - last * nd * F.exp(-(nd + 1) * F.log1p(r))) / f
+
+
 def solve_yield(f: Column, n: Column, coupon: Column, last: Column, target: Column) -> Column:
     """Nominal annual yield (fraction) pricing the flows to ``target``; NULL if not in range.
 
-    The price falls as the yield rises, so the root is unique; it is found
-    by ``BISECTION_STEPS`` halvings of [YIELD_LO, YIELD_HI] inside one
-    ``aggregate``, evaluating the closed-form price at each midpoint.  48
-    halvings leave a bracket of 4e-14, far below the 1e-8 (1e-6 percent)
-    the yields are quoted to.
+    The price falls as the yield rises and is convex in it, so the root is
+    unique.  ``BISECTION_STEPS`` halvings of [YIELD_LO, YIELD_HI] first shrink
+    the bracket to about 0.01; Newton steps then start from the bracket's
+    left end, where the price is above target: on a convex falling curve the
+    tangent never crosses past the root, so the steps climb monotonically to
+    it (and are capped at the right end), converging quadratically.  Both
+    loops are ``aggregate`` calls over one struct, evaluated once per trade.
     """
 
     def pv(y):
@@ -199,7 +217,15 @@ def solve_yield(f: Column, n: Column, coupon: Column, last: Column, target: Colu
             F.struct(s["lo"].alias("lo"), mid.alias("hi"))
         )
 
-    root = F.aggregate(F.sequence(F.lit(1), F.lit(BISECTION_STEPS)), init, halve, lambda s: (s["lo"] + s["hi"]) / 2.0)
+    bracket = F.aggregate(F.sequence(F.lit(1), F.lit(BISECTION_STEPS)), init, halve)
+
+    def newton(s, _i):
+        gap = pv(s["lo"]) - target
+        slope = present_value_slope(s["lo"], f, n, coupon, last)
+        step = F.when((gap > 0) & (slope < 0), -gap / slope).otherwise(F.lit(0.0))
+        return F.struct(F.least(s["lo"] + step, s["hi"]).alias("lo"), s["hi"].alias("hi"))
+
+    root = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), bracket, newton, lambda s: s["lo"])
     bracketed = (pv(F.lit(YIELD_LO)) >= target) & (pv(F.lit(YIELD_HI)) <= target)
     return F.when(bracketed, root)
 
