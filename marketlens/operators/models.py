@@ -175,6 +175,35 @@ def spread_groups(df: DataFrame, key: str = "series_id") -> DataFrame:
 
 
 
+def nearest_mean(xt: np.ndarray, yt: np.ndarray, xq: np.ndarray, k: int) -> np.ndarray:
+    """Mean of ``yt`` over the k rows of ``xt`` nearest to each row of ``xq``.
+
+    Exact Euclidean distances, in row blocks to bound memory.  Training rows
+    are in date order, so among equal distances the earlier dates are taken;
+    that tie repair only runs on rows where the k-th distance is shared.
+    """
+    kk = min(k, len(xt))
+    preds = np.empty(len(xq))
+    chunk = max(1, 2_000_000 // max(len(xt), 1))
+    for s in range(0, len(xq), chunk):
+        q = xq[s : s + chunk]
+        d2 = (q[:, None, 0] - xt[None, :, 0]) ** 2
+        for j in range(1, xt.shape[1]):
+            d2 += (q[:, None, j] - xt[None, :, j]) ** 2
+        kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1 : kk]
+        within = d2 <= kth
+        out = (within @ yt) / kk
+        crowded = np.nonzero(within.sum(axis=1) > kk)[0]
+        if crowded.size:
+            sub, edge = d2[crowded], kth[crowded]
+            closer, tied = sub < edge, sub == edge
+            need = kk - closer.sum(axis=1, keepdims=True)
+            chosen = closer | (tied & (np.cumsum(tied, axis=1) <= need))
+            out[crowded] = (chosen @ yt) / kk
+        preds[s : s + chunk] = out
+    return preds
+
+
 def _knn_group(k: int, features: list[str]):
     def predict(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("obs_date", kind="stable")
@@ -185,21 +214,7 @@ def _knn_group(k: int, features: list[str]):
             out["predicted"] = np.nan
             return out
         xt = train[features].to_numpy(dtype=float)
-        yt = train["target"].to_numpy(dtype=float)
-        xq = query[features].to_numpy(dtype=float)
-        kk = min(k, len(train))
-        preds = np.empty(len(xq))
-        chunk = max(1, 4_000_000 // max(len(xt), 1))
-        for s in range(0, len(xq), chunk):
-            d2 = ((xq[s : s + chunk, None, :] - xt[None, :, :]) ** 2).sum(axis=2)
-            kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1 : kk]
-            closer = d2 < kth
-            tied = d2 == kth
-            need = kk - closer.sum(axis=1, keepdims=True)
-            # columns are in date order, so the first tied columns are the earlier dates
-            chosen = closer | (tied & (np.cumsum(tied, axis=1) <= need))
-            preds[s : s + chunk] = (chosen * yt).sum(axis=1) / kk
-        out["predicted"] = preds
+        out["predicted"] = nearest_mean(xt, train["target"].to_numpy(dtype=float), query[features].to_numpy(dtype=float), k)
         return out
 
     return predict

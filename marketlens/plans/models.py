@@ -271,7 +271,7 @@ def _fit_models(models: list[str], features: list[str], n_trees: int = 100):
             elif name == "gradient_boosting":
                 pred = TR.predict_boosting(TR.fit_boosting(xt, yt, 100, 3, 0.1), xa)
             elif name == "knn":
-                pred = _knn_numpy(xt, yt, xa, 5)
+                pred = M.nearest_mean(xt, yt, xa, 5)
             else:
                 raise ValueError(f"unknown model {name!r}")
             out.append(
@@ -293,19 +293,6 @@ def _fit_models(models: list[str], features: list[str], n_trees: int = 100):
     return run
 
 
-def _knn_numpy(xt: np.ndarray, yt: np.ndarray, xq: np.ndarray, k: int) -> np.ndarray:
-    kk = min(k, len(xt))
-    preds = np.empty(len(xq))
-    chunk = max(1, 4_000_000 // max(len(xt), 1))
-    for s in range(0, len(xq), chunk):
-        d2 = ((xq[s : s + chunk, None, :] - xt[None, :, :]) ** 2).sum(axis=2)
-        kth = np.partition(d2, kk - 1, axis=1)[:, kk - 1 : kk]
-        closer, tied = d2 < kth, d2 == kth
-        chosen = closer | (tied & (np.cumsum(tied, axis=1) <= kk - closer.sum(axis=1, keepdims=True)))
-        preds[s : s + chunk] = (chosen * yt).sum(axis=1) / kk
-    return preds
-
-
 def _scored(rows: DataFrame, features: list[str], models: list[str], scenario: DataFrame | None) -> DataFrame:
     split = M.assign_split(rows)
     labelled = split.select(
