@@ -170,7 +170,8 @@ def spread_groups(df: DataFrame, key: str = "series_id") -> DataFrame:
     partition count keeps one group per task spread over all executors.
     """
     spark = df.sparkSession
-    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    setting = str(spark.conf.get("spark.sql.shuffle.partitions", "0"))
+    n = max(spark.sparkContext.defaultParallelism, int(setting) if setting.isdigit() else 0)
     return df.repartition(n, key)
 
 
