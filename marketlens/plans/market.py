@@ -26,12 +26,15 @@ from marketlens.sources.tables import (
     load_zones,
 )
 
+# value columns the behavior labels read (P/B plays no part in them)
+LABEL_VALUES = ["price", "pe", "dividend_yield"]
+
 ENTRY_COLUMNS = ["series_id", "event", "behavior", "obs_date", "price", "current_price", "days", "return_pct", "cagr_pct"]
 
 
 def strict_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market rows with the strict behavior label, on each series' full history."""
-    return B.classify_behavior(load_market(spark, data_dir), "strict")
+    return B.classify_behavior(load_market(spark, data_dir, values=LABEL_VALUES), "strict")
 
 
 # --- time-series windows -------------------------------------------------
@@ -45,30 +48,30 @@ def row_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movement_directions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up / down / neutral move of price, P/E and dividend yield against the previous day."""
-    out = T.movement_directions(load_market(spark, data_dir))
+    out = T.movement_directions(load_market(spark, data_dir, values=LABEL_VALUES))
     return out.select("series_id", "obs_date", "price_dir", "pe_dir", "dividend_yield_dir")
 
 
 def trend_arrows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrow for the day-over-day change of P/E and dividend yield."""
-    out = T.trend_arrows(load_market(spark, data_dir))
+    out = T.trend_arrows(load_market(spark, data_dir, values=["pe", "dividend_yield"]))
     return out.select("series_id", "obs_date", "pe_arrow", "dividend_yield_arrow")
 
 
 def forward_fill_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """P/E and dividend yield carried forward over gaps within each series."""
-    out = T.forward_fill(load_market(spark, data_dir))
+    out = T.forward_fill(load_market(spark, data_dir, values=["pe", "dividend_yield"]))
     return out.select("series_id", "obs_date", "pe_filled", "dividend_yield_filled")
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 5- and 10-row mean of price."""
-    return T.moving_averages(load_market(spark, data_dir)).select("series_id", "obs_date", "ma_short", "ma_long")
+    return T.moving_averages(load_market(spark, data_dir, values=["price"])).select("series_id", "obs_date", "ma_short", "ma_long")
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing 5- and 10-row sample deviation of the price level."""
-    out = T.rolling_volatility(load_market(spark, data_dir))
+    out = T.rolling_volatility(load_market(spark, data_dir, values=["price"]))
     return out.select("series_id", "obs_date", "vol_short", "vol_long")
 
 
@@ -92,13 +95,13 @@ def behavior_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behavior_binary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binary behavior label (flat or missing moves count as down) per series and day."""
-    out = B.classify_behavior(load_market(spark, data_dir), "binary")
+    out = B.classify_behavior(load_market(spark, data_dir, values=LABEL_VALUES), "binary")
     return out.select("series_id", "obs_date", "behavior")
 
 
 def annotated_history(spark: SparkSession, data_dir: str, fill: bool = False) -> DataFrame:
     """Price history with ratios, trend arrows and the binary label."""
-    return B.annotated_history(load_market(spark, data_dir), fill=fill)
+    return B.annotated_history(load_market(spark, data_dir, values=LABEL_VALUES), fill=fill)
 
 
 def behavior_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +153,7 @@ def approx_behavior_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valuation_zone_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valuation zone of each day's P/E and dividend yield."""
-    market = load_market(spark, data_dir).select("series_id", "obs_date", "pe", "dividend_yield")
+    market = load_market(spark, data_dir, values=["pe", "dividend_yield"])
     return B.tag_valuation_zones(market, load_zones(spark, data_dir))
 
 
@@ -167,7 +170,7 @@ def valuation_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date span, price range and row count per series."""
-    return B.series_extent(load_market(spark, data_dir))
+    return B.series_extent(load_market(spark, data_dir, values=["price"]))
 
 
 # --- events --------------------------------------------------------------
@@ -181,7 +184,7 @@ def event_window_rows(spark: SparkSession, data_dir: str, calendar: str = E.DEFA
 
 def event_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Covering event of each day under every calendar."""
-    market = load_market(spark, data_dir).select("series_id", "obs_date")
+    market = load_market(spark, data_dir, values=[])
     return E.tag_events(market, load_event_windows(spark, data_dir)).select("series_id", "obs_date", "calendar", "event")
 
 
@@ -229,7 +232,7 @@ def _valued_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holding_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return and CAGR of buying each series on each day, valued at its quote."""
-    market = load_market(spark, data_dir).select("series_id", "obs_date", "price")
+    market = load_market(spark, data_dir, values=["price"])
     out = R.holding_returns(market, load_quotes(spark, data_dir))
     return out.select("series_id", "obs_date", "price", "current_price", "as_of", "days", "return_pct", "cagr_pct")
 

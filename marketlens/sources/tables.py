@@ -27,15 +27,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def market_rows(index_daily: DataFrame, keep_received: bool = False) -> DataFrame:
+def market_rows(index_daily: DataFrame, keep_received: bool = False, values: list[str] | None = None) -> DataFrame:
     """One row per (series_id, obs_date) of the daily feed, hash partitioned by series.
 
     Re-delivered rows are identical copies, so any one of them stands for the
-    key.  NaN is turned into NULL so comparisons treat it as missing.
+    key, and a distinct over any subset of columns holding the key still
+    gives one row per key: ``values`` limits the value columns read (default
+    all four).  NaN is turned into NULL so comparisons treat it as missing.
     """
-    cols = [F.col("series_id"), F.col("obs_date")] + [
-        nan_to_null(F.col(c)).alias(c) for c in MARKET_VALUES
-    ]
+    wanted = MARKET_VALUES if values is None else list(values)
+    cols = [F.col("series_id"), F.col("obs_date")] + [nan_to_null(F.col(c)).alias(c) for c in wanted]
     if keep_received:
         cols.append(F.col("received_at"))
     # Copies are identical in every column, so a hash distinct inside the
@@ -43,8 +44,10 @@ def market_rows(index_daily: DataFrame, keep_received: bool = False) -> DataFram
     return index_daily.select(*cols).repartition("series_id").distinct()
 
 
-def load_market(spark: SparkSession, data_dir: str, keep_received: bool = False) -> DataFrame:
-    return market_rows(read_table(spark, data_dir, "index_daily"), keep_received)
+def load_market(
+    spark: SparkSession, data_dir: str, keep_received: bool = False, values: list[str] | None = None
+) -> DataFrame:
+    return market_rows(read_table(spark, data_dir, "index_daily"), keep_received, values)
 
 
 def load_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
