@@ -4,20 +4,31 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and reread from the checkpoint folder, so lost executors cost no recomputation.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which all executors see (``spark.checkpoint.dir``).
 
-    The folder is the session's own (``spark.checkpoint.dir``).  Only a
-    single-machine session without one gets a temporary folder; on a cluster
-    that would be a disk no other machine sees, so there it is an error.
+    Only a single-machine session without one gets a temporary folder; on a
+    cluster that would be a disk no other machine sees, so there it is an error.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
         if not re.match(r"local(\[|$)", context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="marketlens-checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing uses yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and reread from the shared folder, so lost executors cost no recomputation."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
