@@ -13,7 +13,7 @@ from marketlens.llm.mixing import words_taken
 from marketlens.llm.neighbours import nearest_neighbours
 from marketlens.llm.quality import quality_score, train_quality_model
 from marketlens.llm.scoring import score_texts, train_automaton
-from marketlens.llm.sentencepiece import decode_pieces, encode_pieces, model_path
+from marketlens.llm.sentencepiece import encode_documents, model_path
 from marketlens.llm.simhash import near_duplicates
 from marketlens.llm.tokenfiles import read_token_files, write_token_files
 from marketlens.sources.storage import new_folder
@@ -32,10 +32,9 @@ def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pieces_and_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, and the text that they decode to."""
-    model = model_path()
-    docs = read_table(spark, data_dir, "documents")
-    encoded = docs.select("doc_id", encode_pieces(F.col("text"), model).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", decode_pieces(F.col("ids"), model).alias("text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = encode_documents(docs, model_path(), decoded="decoded")
+    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "decoded")
 
 
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,19 +9,21 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import groupby
 
 import ahocorasick
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 SPACE = "▁"
-_CACHED = 300_000
+_CACHED = 600_000
+_TEXTS = 512
 
 
 class Pieces:
@@ -140,7 +142,7 @@ class Pieces:
         if len(known) > _CACHED:
             known.clear()
         for stretch in set(stretches).difference(known):
-            known[stretch] = np.array(self._solve(stretch), np.int32).tobytes()
+            known[stretch] = array("i", self._solve(stretch)).tobytes()
         return np.frombuffer(b"".join([known[s] for s in stretches]), np.int32)
 
     @cached_property
@@ -157,25 +159,26 @@ def model_path(name: str = "piece_bpe_32k.model") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def encode_pieces(text: Column, model_file: str) -> Column:
-    """Piece ids of each text (``array<int>``); an empty list for null and empty texts."""
-    pieces = Pieces(model_file)
-
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([pieces.encode(t) for t in texts], dtype=object)
-
-    return encoded(text)
-
+def encode_documents(docs: DataFrame, model_file: str, decoded: str | None = None) -> DataFrame:
+    """``docs(text, ...)`` with a column ``ids``, the piece ids of each whole text.
 
-def decode_pieces(ids: Column, model_file: str) -> Column:
-    """The text of each list of piece ids; null for null."""
+    Null and empty texts have an empty list.  ``decoded`` names a column for
+    the text that the ids decode to.  Columns of these names are replaced.
+    """
     pieces = Pieces(model_file)
-
-    @F.pandas_udf("string")
-    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for lists in batches:
-            yield pd.Series([None if i is None else pieces.decode(i) for i in lists], dtype=object)
-
-    return decoded(ids)
+    docs = docs.drop("ids", *([decoded] if decoded else []))
+    fields = [*docs.schema.fields, StructField("ids", ArrayType(IntegerType()))]
+    fields += [StructField(decoded, StringType())] if decoded else []
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, _TEXTS):
+                part = batch.slice(i, _TEXTS)
+                found = [pieces.encode(t) for t in part.column("text").to_pylist()]
+                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+                columns = [*part.columns, pa.ListArray.from_arrays(ends, np.concatenate(found))]
+                if decoded:
+                    columns.append(pa.array(map(pieces.decode, found), pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, [f.name for f in fields])
+
+    return docs.mapInArrow(encoded, StructType(fields))
