@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.exact import exact_duplicates
 from marketlens.llm.mixing import mixed_documents
 from marketlens.llm.quality import quality_score, train_quality_model
-from marketlens.llm.sentencepiece import encode_pieces, model_path
+from marketlens.llm.sentencepiece import encode_documents, model_path
 from marketlens.llm.simhash import near_duplicates
 from marketlens.sources.storage import new_folder
 from marketlens.sources.tables import read_table
@@ -43,8 +43,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Piece ids of every document of the mix."""
-    ids = encode_pieces(F.col("text"), model_path())
-    return docs.select("doc_id", "source", ids.alias("ids")).withColumn("n_pieces", F.size("ids"))
+    return encode_documents(docs.select("doc_id", "source", "text"), model_path()).drop("text")
 
 
 STAGES = [
