@@ -42,14 +42,12 @@ def rows_by_event(df: DataFrame, events: DataFrame, calendar: str = DEFAULT_CALE
 def tag_events(df: DataFrame, events: DataFrame) -> DataFrame:
     """One row per input row and calendar, naming the covering event or NULL.
 
-    The calendar names form a small, size-checked list, so each row is
-    expanded over them with ``explode`` and left-joined to the events.
+    The calendar names are gathered into one row, which is attached to every
+    input row, expanded and left-joined to the events.
     """
-    names = events.select("calendar").distinct()
-    if not fits_broadcast(names, 1_000):
-        raise ValueError("too many event calendars to expand rows over")
-    calendars = sorted(r["calendar"] for r in names.collect())
-    expanded = df.withColumn("calendar", F.explode(F.array(*[F.lit(c) for c in calendars])))
+    names = events.agg(F.sort_array(F.collect_set("calendar")).alias("_names")).withColumn("_one", F.lit(1))
+    attached = df.withColumn("_one", F.lit(1)).join(F.broadcast(names), "_one")
+    expanded = attached.withColumn("calendar", F.explode("_names")).drop("_one", "_names")
     ev = events.select(
         F.col("calendar").alias("_cal"), "event", F.col("start_date").alias("_s"), F.col("end_date").alias("_e")
     )

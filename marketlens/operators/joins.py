@@ -44,7 +44,8 @@ def interval_join(
     if fits_broadcast(intervals, max_rows):
         cond = (F.col(date_col) >= F.col(start_col)) & (F.col(date_col) <= F.col(end_col))
         return facts.join(F.broadcast(intervals), cond, how)
-    days = intervals.withColumn(
+    # an interval that ends before it starts holds no day, but sequence() would count down
+    days = intervals.where(F.col(start_col) <= F.col(end_col)).withColumn(
         "_day", F.explode(F.sequence(F.col(start_col), F.col(end_col)))
     )
     return facts.join(days, facts[date_col] == days["_day"], how).drop("_day")
@@ -70,7 +71,7 @@ def band_join(
     if fits_broadcast(bands, max_rows):
         return facts.join(F.broadcast(bands), condition, how)
     w = float(bucket_width)
-    spread = bands.withColumn(
+    spread = bands.where(F.col(band_lo) <= F.col(band_hi)).withColumn(
         "_bucket",
         F.explode(
             F.sequence(

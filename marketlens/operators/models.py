@@ -39,17 +39,19 @@ def valuation_features(market: DataFrame) -> DataFrame:
     return usable.select("series_id", "obs_date", *VALUATION_FEATURES, F.col("price").alias("target"), "price")
 
 
+_TECHNICAL_VALUES = [*TECHNICAL_FEATURES, "price", "pe", "pb", "dividend_yield"]
+
+
 def technical_candidates(market: DataFrame) -> DataFrame:
     """Rolling features on every market row, then rows with all features and values present."""
-    rolled = rolling_volatility(moving_averages(market))
-    return rolled.dropna(subset=[*TECHNICAL_FEATURES, "price", "pe", "pb", "dividend_yield"])
+    return rolling_volatility(moving_averages(market)).dropna(subset=_TECHNICAL_VALUES)
 
 
-def history_counts(candidates: DataFrame, minimum: int = MIN_TECHNICAL_ROWS) -> DataFrame:
-    """Per series: usable row count and whether it reaches ``minimum``."""
-    return candidates.groupBy("series_id").agg(F.count(F.lit(1)).alias("n_usable")).withColumn(
-        "passes", F.col("n_usable") >= minimum
-    )
+def history_counts(market: DataFrame, minimum: int = MIN_TECHNICAL_ROWS) -> DataFrame:
+    """Per series of ``market``: usable technical rows, 0 if there are none, and whether they reach ``minimum``."""
+    rolled = rolling_volatility(moving_averages(market))
+    usable = F.count_if(~F.array_contains(F.array(*[F.col(c).isNull() for c in _TECHNICAL_VALUES]), True))
+    return rolled.groupBy("series_id").agg(usable.alias("n_usable")).withColumn("passes", F.col("n_usable") >= minimum)
 
 
 def require_min_rows(rows: DataFrame, minimum: int) -> DataFrame:

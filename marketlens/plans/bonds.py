@@ -9,7 +9,6 @@ rows in one task.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from marketlens.sources.bond_tickets import (
     quarantined_trades,
     valid_trades,
 )
+from marketlens.sources.storage import checkpointed
 from marketlens.sources.tables import read_table
 
 
@@ -177,7 +177,7 @@ def isin_yield_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     bracketed exact median.
     """
     # the narrow yield projection feeds the statistics and the median
-    y = _yields(spark, data_dir).select("isin", "ytm_pct", "settlement_date").persist(StorageLevel.MEMORY_AND_DISK)
+    y = checkpointed(_yields(spark, data_dir).select("isin", "ytm_pct", "settlement_date"))
     stats = y.groupBy("isin").agg(
         F.count(F.lit(1)).alias("n_trades"),
         F.count("ytm_pct").alias("n_solved"),

@@ -13,10 +13,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marketlens.operators import returns as R
 from marketlens.plans import market
 from marketlens.sources import valuation_csv as V
+from marketlens.sources.storage import checkpointed, new_folder
 from marketlens.sources.tables import MARKET_VALUES, read_table
 
 CURATED_COLUMNS = ["series_id", "obs_date", "price", "pe", "pb", "dividend_yield", "received_at"]
@@ -102,13 +104,11 @@ def curate_index_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return curated_rows(read_table(spark, data_dir, "index_daily").select(*CURATED_COLUMNS))
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """The session's checkpoint folder; ``fallback`` is set only when none is configured."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+def read_by_series(spark: SparkSession, path: str) -> DataFrame:
+    """A table partitioned by series_id, whose codes stay text: left to itself Spark reads ``007`` as a number."""
+    found = spark.read.parquet(path).schema
+    fields = [StructField(f.name, StringType()) if f.name == "series_id" else f for f in found.fields]
+    return spark.read.schema(StructType(fields)).parquet(path)
 
 
 def merge_delivery(spark: SparkSession, delivery: DataFrame, curated_path: str) -> None:
@@ -121,7 +121,7 @@ def merge_delivery(spark: SparkSession, delivery: DataFrame, curated_path: str)
     """
     new = delivery.select(*CURATED_COLUMNS)
     try:
-        existing = spark.read.parquet(curated_path).select(*CURATED_COLUMNS)
+        existing = read_by_series(spark, curated_path).select(*CURATED_COLUMNS)
         touched = new.select("series_id").distinct()
         merged = curated_rows(existing.join(touched, "series_id", "left_semi").unionByName(new))
     except Exception as err:
@@ -129,7 +129,7 @@ def merge_delivery(spark: SparkSession, delivery: DataFrame, curated_path: str)
             raise
         merged = curated_rows(new)
     # cut the lineage to the table being rewritten before overwriting it
-    merged = merged.checkpoint(eager=True)
+    merged = checkpointed(merged)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -147,35 +147,33 @@ def _ranked_with_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.withColumn("file_name", name)
 
 
-def export_return_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export listing: one row per (behavior, event) file with its entry count."""
-    ranked = _ranked_with_file(spark, data_dir)
-    return ranked.groupBy("file_name", "behavior", "event").agg(F.count(F.lit(1)).alias("n_rows"))
-
-
 def write_return_files(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write every (behavior, event) export as CSV with a header and return the listing.
+    """Write every (behavior, event) export as CSV with a header and list what was written.
 
-    Rows are range-partitioned by (file, series, rank), so one large export
-    is written by many tasks in order (part files sort in rank order) and
-    no export is gathered in a single task.  Each export is the partition
-    folder ``file_name=<behavior>_<event>_ReturnAnalysis.csv`` holding its
-    CSV parts; re-running replaces the exports (overwrite mode).
+    An export is a folder ``<behavior>_<event>_ReturnAnalysis.csv`` of parts.
+    Rows are range-partitioned by (series, rank), so a large export is written
+    by many tasks and its parts sort in rank order.  Re-running replaces it.
     """
-    ranked = _ranked_with_file(spark, data_dir)
+    ranked = checkpointed(_ranked_with_file(spark, data_dir))
     cols = ["series_id", "event", "behavior", "obs_date", "price", "current_price", "days", "return_pct", "cagr_pct", "rank"]
-    ordered = ranked.repartitionByRange("file_name", "series_id", "rank").sortWithinPartitions(
-        "file_name", "series_id", "rank"
-    )
-    (
-        ordered.select("file_name", *cols)
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("encoding", "UTF-8")
-        .partitionBy("file_name")
-        .csv(out_dir)
-    )
-    return export_return_files(spark, data_dir)
+    written = None
+    # one per behavior label and event
+    for file_name, behavior, event in sorted(ranked.select("file_name", "behavior", "event").distinct().collect()):
+        path = f"{out_dir.rstrip('/')}/{file_name}"
+        rows = ranked.where(F.col("file_name") == file_name).select(*cols)
+        ordered = rows.repartitionByRange("series_id", "rank").sortWithinPartitions("series_id", "rank")
+        ordered.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+        count = spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("n_rows"))
+        listed = count.select(*[F.lit(v).alias(c) for c, v in (("file_name", file_name), ("behavior", behavior), ("event", event))], "n_rows")
+        written = listed if written is None else written.unionAll(listed)
+    if written is None:
+        return ranked.groupBy("file_name", "behavior", "event").agg(F.count(F.lit(1)).alias("n_rows"))
+    return checkpointed(written)  # counted now, so that a later run may replace the files
+
+
+def export_return_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the exports to a new folder beside the checkpoints and list them."""
+    return write_return_files(spark, data_dir, new_folder(spark, "return-files"))
 
 
 def return_entry_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ and join below is keyed by ``series_id`` so it reuses that partitioning.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from marketlens.operators import events as E
 from marketlens.operators import returns as R
 from marketlens.operators import timeseries as T
 from marketlens.operators.quantiles import exact_median
+from marketlens.sources.storage import checkpointed
 from marketlens.sources.tables import (
     MARKET_VALUES,
     load_event_windows,
@@ -284,9 +284,8 @@ def panel_behavior_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     the bracketed exact median rather than a one-task percentile.
     """
     # the narrow entry projection feeds the pooled statistics and the median
-    entries = _valued_entries(spark, data_dir).select(
-        "event", "behavior", "series_id", "return_pct", "cagr_pct"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    entries = _valued_entries(spark, data_dir).select("event", "behavior", "series_id", "return_pct", "cagr_pct")
+    entries = checkpointed(entries)
     keys = ["event", "behavior"]
     stats = entries.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_entries"),

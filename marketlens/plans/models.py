@@ -17,13 +17,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators import forecast as FC
 from marketlens.operators import models as M
 from marketlens.operators import trees as TR
+from marketlens.sources.storage import checkpointed
 from marketlens.sources.tables import load_market
 
 PRED_COLUMNS = ["series_id", "obs_date", "actual", "predicted"]
@@ -45,7 +45,7 @@ def technical_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def min_history_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: usable technical rows and whether there are at least 30."""
-    return M.history_counts(M.technical_candidates(load_market(spark, data_dir)))
+    return M.history_counts(load_market(spark, data_dir))
 
 
 def train_test_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,8 +250,8 @@ def _fit_models(models: list[str], features: list[str], n_trees: int = 100):
         if train.empty:
             return pd.DataFrame(columns=["series_id", "model", "role", "obs_date", "step", "price", "actual", "predicted"])
         raw = train[features].to_numpy(dtype=float)
-        mean, sd = raw.mean(axis=0), raw.std(axis=0)
-        sd = np.where(sd == 0, 1.0, sd)
+        # the computed deviation of equal values can be rounding noise instead of 0
+        mean, sd = raw.mean(axis=0), np.where(np.ptp(raw, axis=0) == 0, 1.0, raw.std(axis=0))
 
         def scale(frame):
             return (frame[features].to_numpy(dtype=float) - mean) / sd
@@ -311,7 +311,7 @@ def _scored(rows: DataFrame, features: list[str], models: list[str], scenario: D
     scored = M.spread_groups(labelled).groupBy("series_id").applyInPandas(_fit_models(models, features), SCORED_SCHEMA)
     # the fits feed several branches (sizes, metrics, residual deviation,
     # scenario rows): keep their output instead of refitting per branch
-    return scored.persist(StorageLevel.MEMORY_AND_DISK)
+    return checkpointed(scored)
 
 
 def _comparison(scored: DataFrame, actual_col, pred_col) -> DataFrame:
@@ -376,9 +376,13 @@ def technical_forecast(spark: SparkSession, data_dir: str, horizon: int = 7, see
     return out.select("series_id", "model", "step", F.col("obs_date").alias("date"), "predicted", "lower", "upper", "sigma")
 
 
-def pooled_valuation_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def pooled_valuation_model_comparison(
+    spark: SparkSession, data_dir: str, tree_depth: int = 30, forest_depth: int = 30, bins: int = 128
+) -> DataFrame:
     """One MLlib model per algorithm over all series' training rows, scored per series.
 
+    Trees are fully grown within ``tree_depth`` and ``forest_depth`` (30 is as
+    deep as MLlib goes) over ``bins`` candidate splits of each feature.
     Features are standardized with pooled training statistics.  KNN is left
     out: pooled exact neighbours would compare every pair of rows across the
     panel.
@@ -403,13 +407,14 @@ def pooled_valuation_model_comparison(spark: SparkSession, data_dir: str) -> Dat
     data = VectorAssembler(inputCols=Z_VALUATION, outputCol="features").transform(scaled).select(
         "series_id", "obs_date", "is_test", "features", F.col("target").alias("label")
     )
-    train = data.where(~F.col("is_test")).cache()
+    data = checkpointed(data)
+    train = data.where(~F.col("is_test"))
     test = data.where(F.col("is_test"))
     estimators = {
         "linear": LinearRegression(solver="normal", regParam=0.0),
-        "decision_tree": DecisionTreeRegressor(maxDepth=20, maxBins=128, seed=42),
-        "random_forest": RandomForestRegressor(numTrees=100, maxDepth=12, featureSubsetStrategy="all", maxBins=64, seed=42),
-        "gradient_boosting": GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.1, seed=42),
+        "decision_tree": DecisionTreeRegressor(maxDepth=tree_depth, maxBins=bins, seed=42),
+        "random_forest": RandomForestRegressor(numTrees=100, maxDepth=forest_depth, featureSubsetStrategy="all", maxBins=bins, seed=42),
+        "gradient_boosting": GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.1, maxBins=bins, seed=42),
     }
     preds = None
     for name, est in estimators.items():

@@ -88,12 +88,11 @@ def test_return_exports_are_named_and_complete(spark, data_root, tmp_path):
     names = {r["file_name"]: r["n_rows"] for r in listing.collect()}
     assert names and all(n.endswith("_ReturnAnalysis.csv") and " " not in n for n in names)
     assert "Mixed_Signal_-_ReturnAnalysis.csv" in names
-    written = spark.read.option("header", True).csv(out)
-    counts = {r["file_name"]: r["count"] for r in written.groupBy("file_name").count().collect()}
-    assert counts == names
-    assert {n for n in os.listdir(out) if n.startswith("file_name=")} == {f"file_name={n}" for n in names}
+    assert set(os.listdir(out)) == set(names)
+    written = spark.read.option("header", True).csv(f"{out}/*")
+    assert written.count() == sum(names.values())
     again = ingest.write_return_files(spark, folder, out)
     assert again.count() == listing.count()
-    rewritten = spark.read.option("header", True).csv(out)
+    rewritten = spark.read.option("header", True).csv(f"{out}/*")
     assert rewritten.count() == sum(names.values())
     assert rewritten.where(F.col("rank").isNull()).count() == 0
