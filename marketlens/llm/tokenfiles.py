@@ -34,7 +34,7 @@ _CACHED = 400_000
 _LONG_GAP = re.compile(r"\s\s(\s|\Z)")
 _ID = np.dtype("<u4")
 _INDEX = "array<struct<doc_id: long, offset: int, size: int, n_tokens: int>>"
-_BLOCKS = f"block long, dictionary string, first_doc_id long, last_doc_id long, n_tokens long, index {_INDEX}, data binary"
+_BLOCKS = f"block long, dictionary string, first_doc_id long, last_doc_id long, n_tokens long, documents {_INDEX}, data binary"
 
 
 class IdEncoder:
@@ -119,7 +119,7 @@ def write_token_files(
         def block() -> pd.DataFrame:
             tokens = sum(entry["n_tokens"] for entry in index)
             row = [number, name, index[0]["doc_id"], index[-1]["doc_id"], tokens, index, b"".join(data)]
-            return pd.DataFrame([row], columns=["block", "dictionary", "first_doc_id", "last_doc_id", "n_tokens", "index", "data"])
+            return pd.DataFrame([row], columns=["block", "dictionary", "first_doc_id", "last_doc_id", "n_tokens", "documents", "data"])
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -147,7 +147,7 @@ def _open(spark: SparkSession, path: str) -> tuple[DataFrame, dict[str, bytes]]:
 
 def _frames(row, dictionaries: dict[str, bytes], wanted: int | None = None) -> Iterator[tuple[int, bytes]]:
     decompress = zstandard.ZstdDecompressor(dict_data=_dictionary(dictionaries[row.dictionary])).decompress
-    for entry in row.index:
+    for entry in row.documents:
         if wanted is None or entry["doc_id"] == wanted:
             yield entry["doc_id"], decompress(row.data[entry["offset"] : entry["offset"] + entry["size"]])
 
@@ -182,5 +182,5 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
                 yield out.assign(ids=[np.frombuffer(ids, _ID) for ids in found]) if with_ids else out
 
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<long>" * with_ids
-    placed = blocks.select("block", "dictionary", "index", "data").join(starts, "block")
+    placed = blocks.select("block", "dictionary", "documents", "data").join(starts, "block")
     return placed.mapInPandas(documents, schema)
