@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Split on commas that are outside double quotes.
-CSV_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it; commas within double quotes belong to the field.
+CSV_FIELD = r',((?:[^",]++|"[^"]*+"|")*+)'
 
 # Header spellings of the dividend-yield column, mapped to the canonical name.
 YIELD_ALIASES = {"Dividend Yeild": "Dividend Yield", "Div Yield %": "Dividend Yield"}
@@ -29,10 +29,13 @@ ISO = r"^\d{4}-\d{2}-\d{2}$"
 
 
 def csv_fields(line: Column) -> Column:
-    """Fields of one CSV record, surrounding double quotes removed."""
-    return F.transform(
-        F.split(line, CSV_FIELD_SPLIT), lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1")
-    )
+    """Fields of one CSV record; quoted ones lose their quotes, and doubled quotes in them become single.
+
+    A quote that is never closed is an ordinary character.
+    """
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), F.lit(1))
+    inner = lambda f: F.replace(F.regexp_extract(f, r'^"(.*)"$', 1), F.lit('""'), F.lit('"'))
+    return F.transform(fields, lambda f: F.when(f.rlike(r'^".*"$'), inner(f)).otherwise(f))
 
 
 def clean_header_name(raw: Column) -> Column:

@@ -96,3 +96,18 @@ def test_return_exports_are_named_and_complete(spark, data_root, tmp_path):
     rewritten = spark.read.option("header", True).csv(f"{out}/*")
     assert rewritten.count() == sum(names.values())
     assert rewritten.where(F.col("rank").isNull()).count() == 0
+
+
+def test_csv_fields_with_quotes(spark):
+    cases = {
+        'a,b,c': ["a", "b", "c"],
+        '"1,234.5",x,': ["1,234.5", "x", ""],
+        ',,': ["", "", ""],
+        '': [""],
+        '"say ""hi"", twice",""': ['say "hi", twice', ""],
+        'a,"b,c': ["a", '"b', "c"],
+        ",".join(['"1,0"'] * 20_000): ["1,0"] * 20_000,
+    }
+    lines = spark.createDataFrame([(line,) for line in [*cases, None]], "line string")
+    found = {r.line: r.fields for r in lines.select("line", V.csv_fields(F.col("line")).alias("fields")).collect()}
+    assert found == {**cases, None: None}
