@@ -13,8 +13,9 @@ import hashlib
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pandas as pd
@@ -32,17 +33,28 @@ DICTIONARY_BYTES = 64 << 10
 _SAMPLE_BYTES = 16 << 10
 _CACHED = 400_000
 _LONG_GAP = re.compile(r"\s\s(\s|\Z)")
+# Between a Latin letter and ASCII punctuation; an apostrophe may belong to the letters after it.
+_LETTER, _MARK = "[A-Za-zÀ-ÖØ-öø-ɏ]", r"!-&(-/:-@\[-`{-~"
+_SEAM = re.compile(f"(?<={_LETTER})(?=['{_MARK}])|(?<=[{_MARK}])(?={_LETTER})")
 _ID = np.dtype("<u4")
 _INDEX = "array<struct<doc_id: long, offset: int, size: int, n_tokens: int>>"
 _BLOCKS = f"block long, dictionary string, first_doc_id long, last_doc_id long, n_tokens long, documents {_INDEX}, data binary"
 
 
+@cache
+def _tokenizer(file: str) -> Tokenizer:
+    """Read once in each Python worker, for all its tasks."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return Tokenizer.from_file(file)
+
+
 class IdEncoder:
     """Ids of whole texts by a ``tokenizers`` file, as little-endian 32-bit integers with an end id.
 
-    A byte-level tokenizer never joins a word to the space after it, so a text
-    is cut before its spaces and each different word is encoded once.  Texts
-    with longer gaps, which are tokens of their own, are encoded in one piece.
+    A byte-level tokenizer never joins a word to the space after it, nor letters
+    to punctuation, so a text is cut there and each different part is encoded
+    once.  Texts with longer gaps, which are tokens of their own, are encoded in
+    one piece.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -52,28 +64,40 @@ class IdEncoder:
         return {"tokenizer_file": self.tokenizer_file}
 
     @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._known: dict[str, bytes] = {}
-        return Tokenizer.from_file(self.tokenizer_file)
+    def _words(self) -> dict[str, bytes]:
+        return {}
+
+    @cached_property
+    def _parts(self) -> dict[str, bytes]:
+        return {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, _ID).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        found = _tokenizer(self.tokenizer_file).encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words that follow a space."""
+        cut = [_SEAM.split(" " + word) for word in words]
+        parts = self._parts
+        if len(parts) > _CACHED:
+            parts.clear()
+        new = list({part for word in cut for part in word if part not in parts})
+        parts.update(zip(new, self._ids(new)))
+        self._words.update(zip(words, [b"".join([parts[part] for part in word]) for word in cut]))
 
     def encode(self, text: str | None) -> bytes:
         """Null counts as empty: the end id alone."""
-        end = np.array([END_ID], _ID).tobytes()
-        tokenizer = self._tokenizer
-        if not text or not tokenizer:
+        end = array("I", [END_ID]).tobytes()
+        if not text:
             return end
         if _LONG_GAP.search(text):
             return self._ids([text])[0] + end
         first, *rest = text.split(" ")
-        known = self._known
+        known = self._words
         if len(known) > _CACHED:
             known.clear()
         if new := list(set(rest).difference(known)):
-            known.update(zip(new, self._ids([" " + word for word in new])))
+            self._learn(new)
         return b"".join([*self._ids([first]), *[known[word] for word in rest], end])
 
 

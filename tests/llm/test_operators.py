@@ -4,6 +4,7 @@ All texts, conversations and vectors here are made up for the tests.
 """
 
 import os
+import random
 import re
 
 import numpy as np
@@ -22,7 +23,7 @@ from marketlens.llm.quality import quality_score, train_quality_model
 from marketlens.llm.scoring import score_texts, train_automaton
 from marketlens.llm.sentencepiece import encode_documents, model_path
 from marketlens.llm.simhash import fingerprint, near_duplicates
-from marketlens.llm.tokenfiles import read_document, read_token_files, write_token_files
+from marketlens.llm.tokenfiles import IdEncoder, read_document, read_token_files, write_token_files
 
 SCHEMA = "doc_id long, text string, source string, fingerprint string, ids string"
 WORDS = np.random.default_rng(1).choice(["river", "stone", "light", "walks", "under", "green", "seven", "houses"], 4000)
@@ -127,6 +128,16 @@ def test_token_files_round_trip(spark, docs, tmp_path):
     assert read_document(spark, path, 999) is None
 
 
+def test_ids_of_odd_texts_equal_the_library():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, tokenizer, draw = IdEncoder(file), Tokenizer.from_file(file), random.Random(3)
+    signs = [*"ab sS't.,!_-$\n\t1é²½×中\"", "\u0301", "'s", "'re", "  ", "\r\n", "\x1c", "\x85"]
+    for _ in range(5000):
+        text = "".join(draw.choices(signs, k=draw.randint(0, 14)))
+        ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
+        assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 0], repr(text)
+
+
 def test_scores_are_probabilities_that_beat_single_words(spark):
     train = spark.createDataFrame([(i, "the red fox runs home") for i in range(50)] + [(99, "fox")], "doc_id long, text string")
     model, counts = train_automaton(train)
