@@ -31,7 +31,7 @@ BLOCK_BYTES = 8 << 20
 DICTIONARY_SAMPLE = 2000
 DICTIONARY_BYTES = 64 << 10
 _SAMPLE_BYTES = 16 << 10
-_CACHED = 400_000
+_CACHED = 1_000_000
 _LONG_GAP = re.compile(r"\s\s(\s|\Z)")
 # Between a Latin letter and ASCII punctuation; an apostrophe may belong to the letters after it.
 _LETTER, _MARK = "[A-Za-zÀ-ÖØ-öø-ɏ]", r"!-&(-/:-@\[-`{-~"
@@ -41,13 +41,6 @@ _INDEX = "array<struct<doc_id: long, offset: int, size: int, n_tokens: int>>"
 _BLOCKS = f"block long, dictionary string, first_doc_id long, last_doc_id long, n_tokens long, documents {_INDEX}, data binary"
 
 
-@cache
-def _tokenizer(file: str) -> Tokenizer:
-    """Read once in each Python worker, for all its tasks."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Tokenizer.from_file(file)
-
-
 class IdEncoder:
     """Ids of whole texts by a ``tokenizers`` file, as little-endian 32-bit integers with an end id.
 
@@ -60,8 +53,8 @@ class IdEncoder:
     def __init__(self, tokenizer_file: str):
         self.tokenizer_file = tokenizer_file
 
-    def __getstate__(self) -> dict:
-        return {"tokenizer_file": self.tokenizer_file}
+    def __reduce__(self) -> tuple:
+        return _worker_encoder, (self.tokenizer_file,)
 
     @cached_property
     def _words(self) -> dict[str, bytes]:
@@ -71,8 +64,13 @@ class IdEncoder:
     def _parts(self) -> dict[str, bytes]:
         return {}
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Tokenizer.from_file(self.tokenizer_file)
+
     def _ids(self, texts: list[str]) -> list[bytes]:
-        found = _tokenizer(self.tokenizer_file).encode_batch_fast(texts, add_special_tokens=False)
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
     def _learn(self, words: list[str]) -> None:
@@ -101,12 +99,18 @@ class IdEncoder:
         return b"".join([*self._ids([first]), *[known[word] for word in rest], end])
 
 
+@cache
+def _worker_encoder(tokenizer_file: str) -> IdEncoder:
+    """The encoder of a Python worker: what one task has encoded, the next ones need not."""
+    return IdEncoder(tokenizer_file)
+
+
 def _train_dictionary(docs: DataFrame, encoder: IdEncoder, sample: int, size: int) -> bytes:
     """A dictionary from the first ids of at most ``sample`` documents, picked by a hash of doc_id."""
     picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     start = F.pandas_udf(lambda texts: texts.map(lambda t: encoder.encode(t)[:_SAMPLE_BYTES]), "binary")
     texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")  # at most ``sample`` numbers
-    samples = [bytes(row.ids) for row in texts.select("doc_id", start("text").alias("ids")).orderBy("doc_id").collect()]
+    samples = [bytes(row.ids) for row in sorted(texts.select("doc_id", start("text").alias("ids")).collect())]
     try:
         return zstandard.train_dictionary(size, samples).as_bytes()
     except zstandard.ZstdError:  # too little to learn from
