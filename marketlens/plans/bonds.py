@@ -17,12 +17,13 @@ from marketlens.operators.behavior import approx_quartiles
 from marketlens.operators.quantiles import exact_median
 from marketlens.sources.bond_tickets import (
     TICKET_COLUMNS,
+    VALID,
     checked_tickets,
     load_valid_trades,
     quarantined_trades,
     valid_trades,
 )
-from marketlens.sources.storage import checkpointed
+from marketlens.sources.storage import checkpointed, new_folder
 from marketlens.sources.tables import read_table
 
 
@@ -54,6 +55,13 @@ def write_validated_trades(spark: SparkSession, data_dir: str, out_dir: str) ->
     return paths
 
 
+def split_bond_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write valid and quarantined tickets to a new folder beside the checkpoints; list both with their status."""
+    paths = write_validated_trades(spark, data_dir, new_folder(spark, "bond-tickets"))
+    valid = spark.read.parquet(paths["valid"]).select("trade_id", F.lit(VALID).alias("status"), "frequency")
+    return valid.unionByName(spark.read.parquet(paths["quarantine"]).select("trade_id", "status", "frequency"))
+
+
 def coupon_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments per year, months between payments and coupon per period."""
     out = Y.coupon_terms(load_valid_trades(spark, data_dir))
@@ -238,8 +246,8 @@ def write_bond_yield_report(spark: SparkSession, data_dir: str, out_dir: str) ->
     """Run the bond report and write its tables.
 
     Writes ``report`` (one row per valid trade), ``cashflows`` keyed by
-    (trade_id, period_no), ``ledger`` keyed by (trade_id, period_label) and the
-    ``quarantine`` of invalid tickets.  The validated trades are written once
+    (trade_id, period_no), ``ledger`` keyed by (trade_id, period_label, kind),
+    buy rows included, and the ``quarantine`` of invalid tickets.  The validated trades are written once
     and re-read, so every output derives from the same de-duplicated input.
     """
     base = out_dir.rstrip("/")
@@ -249,7 +257,7 @@ def write_bond_yield_report(spark: SparkSession, data_dir: str, out_dir: str) ->
     report = Y.yield_to_maturity(flows).select(
         "trade_id",
         "isin",
-        "n_flows",
+        F.col("n_flows").cast("int").alias("n_flows"),
         "ytm_pct",
         Y.purchase_class(F.col("price"), F.col("face_value")).alias("purchase_class"),
         (F.col("ytm_pct") - F.col("coupon_rate_pct")).alias("yield_minus_coupon_pct"),
@@ -263,5 +271,10 @@ def write_bond_yield_report(spark: SparkSession, data_dir: str, out_dir: str) ->
     exploded.select("trade_id", "period_no", "pay_date", "cashflow", "label", "year", "month").write.mode(
         "overwrite"
     ).parquet(paths["cashflows"])
-    Y.period_cashflows(exploded).write.mode("overwrite").parquet(paths["ledger"])
+    Y.cashflow_ledger(flows, Y.period_cashflows(exploded)).write.mode("overwrite").parquet(paths["ledger"])
     return paths
+
+
+def stored_bond_yield_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the bond report's tables to a new folder beside the checkpoints and return the report."""
+    return spark.read.parquet(write_bond_yield_report(spark, data_dir, new_folder(spark, "bond-report"))["report"])

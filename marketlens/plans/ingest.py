@@ -84,11 +84,18 @@ def write_ingested(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str
     """Write the typed rows partitioned by series_id and the quarantined lines."""
     base = out_dir.rstrip("/")
     paths = {"market": f"{base}/market", "quarantine": f"{base}/quarantined_lines"}
-    ingest_valuation_files(spark, data_dir).write.mode("overwrite").partitionBy("series_id").parquet(paths["market"])
+    rows = ingest_valuation_files(spark, data_dir).repartition("series_id")  # one file a series
+    rows.write.mode("overwrite").partitionBy("series_id").parquet(paths["market"])
     quarantined_lines(spark, data_dir).write.mode("overwrite").parquet(paths["quarantine"])
     return paths
 
 
+def stored_valuation_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write market rows and quarantined lines to a new folder beside the checkpoints; return the market rows."""
+    paths = write_ingested(spark, data_dir, new_folder(spark, "valuation-files"))
+    return read_by_series(spark, paths["market"]).select("series_id", "obs_date", *MARKET_VALUES)
+
+
 # --- curation of the daily feed --------------------------------------------
 
 
@@ -131,13 +138,21 @@ def merge_delivery(spark: SparkSession, delivery: DataFrame, curated_path: str)
     # cut the lineage to the table being rewritten before overwriting it
     merged = checkpointed(merged)
     (
-        merged.write.mode("overwrite")
+        merged.repartition("series_id")  # one file a series
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("series_id")
         .parquet(curated_path)
     )
 
 
+def stored_index_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed into a new curated table beside the checkpoints and return that table."""
+    path = new_folder(spark, "index-daily")
+    merge_delivery(spark, read_table(spark, data_dir, "index_daily"), path)
+    return read_by_series(spark, path).select(*CURATED_COLUMNS)
+
+
 # --- return exports ----------------------------------------------------------
 
 
