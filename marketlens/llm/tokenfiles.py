@@ -46,8 +46,8 @@ class IdEncoder:
 
     A byte-level tokenizer never joins a word to the space after it, nor letters
     to punctuation, so a text is cut there and each different part is encoded
-    once.  Texts with longer gaps, which are tokens of their own, are encoded in
-    one piece.
+    once.  Texts with longer gaps, which are tokens of their own, or with an added
+    token of the file, which is found before any cut, are encoded in one piece.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -69,6 +69,10 @@ class IdEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Tokenizer.from_file(self.tokenizer_file)
 
+    @cached_property
+    def _added(self) -> list[str]:
+        return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
@@ -88,7 +92,7 @@ class IdEncoder:
         end = array("I", [END_ID]).tobytes()
         if not text:
             return end
-        if _LONG_GAP.search(text):
+        if _LONG_GAP.search(text) or any(token in text for token in self._added):
             return self._ids([text])[0] + end
         first, *rest = text.split(" ")
         known = self._words

@@ -131,7 +131,7 @@ def test_token_files_round_trip(spark, docs, tmp_path):
 def test_ids_of_odd_texts_equal_the_library():
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoder, tokenizer, draw = IdEncoder(file), Tokenizer.from_file(file), random.Random(3)
-    signs = [*"ab sS't.,!_-$\n\t1é²½×中\"", "\u0301", "'s", "'re", "  ", "\r\n", "\x1c", "\x85"]
+    signs = [*"ab sS't.,!_-$\n\t1é²½×中\"", "\u0301", "'s", "'re", "  ", "\r\n", "\x1c", "\x85", "<|endoftext|>"]
     for _ in range(5000):
         text = "".join(draw.choices(signs, k=draw.randint(0, 14)))
         ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
