@@ -157,18 +157,31 @@ def words_taken(docs: DataFrame, **options) -> DataFrame:
     )
 
 
+def _unbroken(runs: str) -> Column:
+    """Sorted runs ``(first, n)`` with those joined that follow one another without a gap."""
+    end = lambda r: r["first"] + r["n"]
+    follows = lambda a, b: F.coalesce(end(a) == b["first"], F.lit(False))
+    opening = F.filter(runs, lambda r, i: ~follows(F.get(runs, i - 1), r))
+    closing = F.filter(runs, lambda r, i: ~follows(r, F.get(runs, i + 1)))
+    return F.zip_with(opening, closing, lambda a, b: F.struct(a["first"].alias("first"), (end(b) - a["first"]).alias("n")))
+
+
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix as documents with the columns of ``docs``: per pass, each document's words that the pass takes.
+    """The mix as documents with the columns of ``docs``: per pass, each passage of a document that the pass takes.
 
     A source taken once and a half gives all its documents whole and then, as
-    further rows, half of its blocks.  White space between words is kept.
+    further rows, half of its blocks.  Blocks that lie side by side in a
+    document are one passage; where blocks between them are not taken, each
+    passage is a row of its own, so no text skips words and a doc_id may
+    repeat.  White space between words is kept.
     """
     pieces, _ = mix_sources(docs, **options)
     runs = pieces.groupBy("doc_id", "pass").agg(F.sort_array(F.collect_list(F.struct("first", "n"))).alias("_runs"))
+    runs = runs.select("doc_id", _unbroken("_runs").alias("_runs"))
     found = F.regexp_extract_all("text", F.lit(_SPACED_WORD), F.lit(0))
     once = docs.dropDuplicates(["doc_id"]).withColumn("_words", found)
-    parts = F.transform("_runs", lambda r: F.array_join(F.slice("_words", (r["first"] + 1).cast("int"), r["n"].cast("int")), ""))
-    mixed = once.join(runs, "doc_id").withColumn("text", F.array_join(parts, ""))
+    passages = F.transform("_runs", lambda r: F.array_join(F.slice("_words", (r["first"] + 1).cast("int"), r["n"].cast("int")), ""))
+    mixed = once.join(runs, "doc_id").withColumn("text", F.explode(passages))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast("long"))
     return mixed.select(*docs.columns)

@@ -105,6 +105,17 @@ def test_mixed_documents_keep_columns_and_words(docs):
     assert mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_mixed_texts_skip_no_words(spark):
+    texts = {i: " ".join(f"w{i}x{j}" for j in range(300)) for i in range(12)}
+    docs = spark.createDataFrame([(i, t, f"s{i % 3}") for i, t in texts.items()], "doc_id long, text string, source string")
+    mixed = mixed_documents(docs, block_words=16).collect()
+    assert all(r.text in texts[r.doc_id] for r in mixed)
+    taken = sum(r.taken for r in words_taken(docs, block_words=16).collect())
+    assert sum(len(r.text.split()) for r in mixed) == taken
+    # blocks side by side stay together: sources taken once or more give whole documents
+    assert sum(r.text == texts[r.doc_id] for r in mixed) >= 8
+
+
 def test_pieces_equal_the_library_and_decode(docs):
     library = SentencePieceProcessor(model_file=model_path())
     rows = encode_documents(docs, model_path(), decoded="decoded").collect()
