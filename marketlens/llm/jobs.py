@@ -40,8 +40,8 @@ def pieces_and_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a language model of four fifths of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", _held_out(5).alias("held_out"))
-    model, counts = train_automaton(docs.filter("not held_out"))
-    scored = score_texts(docs, model, counts).withColumn("held_out", _held_out(5))
+    model, weights = train_automaton(docs.filter("not held_out"))
+    scored = score_texts(docs, model, weights).withColumn("held_out", _held_out(5))
     tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", tokens, "base_score", "score")
 

@@ -1,13 +1,15 @@
 """Scoring texts with an n-gram language model learned from a corpus.
 
-The model is a weighted backoff automaton.  Its states are the frequent
-n-grams; an arc reads a word at its smoothed probability, and a failure arc
-leads to the state without its oldest word, at a backoff weight.  Words that no
-state knows are read at the start state by their count alone.
-
-N-grams, and words in them, must make up given shares of the corpus, which
-bounds the automaton at any size of corpus.  Counts of all other words stay
-in a table that grows with the corpus and is joined to the texts.
+The model is a weighted backoff automaton.  Its states are the n-grams of the
+corpus; an arc reads a word at its smoothed probability, and a failure arc
+leads to the state without its oldest word, at a backoff weight.
+
+The score of a text is a sum over its n-grams of all orders.  A word adds its own
+log probability; a longer n-gram adds what its arc gives beyond failing there and
+reading the word in the shorter state; each of them adds its failure weight for the
+word that follows.  So every n-gram is looked up on its own, by a hash.
+The weights of all n-grams are a table that grows with the corpus and is joined to
+the texts; the frequent ones are also held in memory, which changes no score.
 """
 
 from __future__ import annotations
@@ -17,15 +19,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.text import Vocabulary
-from marketlens.sources.storage import checkpointed
+from marketlens.sources.storage import checkpointed, new_folder
 
-#: Least shares of the corpus: of a word with a count in memory, of a word in n-grams, of an n-gram.
+#: Least shares of the corpus of a word and of a longer n-gram whose weights are also in memory.
 WORD_SHARE = 1e-6
-CONTEXT_SHARE = 2e-5
 NGRAM_SHARE = 1e-6
 DISCOUNT = 0.75
 _END = xxhash.xxh64_intdigest(b"\n")  # no word holds a line end
@@ -70,101 +71,146 @@ def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[at] == keys, at, -1)
 
 
-def _grams(ids: np.ndarray, place: np.ndarray, order: int, base: int) -> np.ndarray:
-    """For each token, the n-gram of ``order`` words that it ends as one number; -1 if a word is unknown or missing."""
-    gram = ids.astype(np.int64)
-    known = (ids >= 0) & (place >= order - 1)
-    for back in range(1, order):
-        earlier = np.concatenate([np.full(min(back, len(ids)), -1), ids[:-back]])[: len(ids)]
-        known &= earlier >= 0
-        gram = gram + earlier * np.int64(base) ** back
-    return np.where(known, gram, -1)
+def _turn(order: int) -> int:
+    """Bits by which the hash of a context is rotated, another number for each order."""
+    return 13 * order % 64
+
+
+def _gram(context: np.ndarray, suffix: np.ndarray, order: int) -> np.ndarray:
+    """Hashes of n-grams from those of their first and of their last n - 1 words."""
+    bits, turn = context.view(np.uint64), np.uint64(_turn(order))
+    return ((bits << turn) | (bits >> (np.uint64(64) - turn))).view(np.int64) ^ suffix
+
+
+def _gram_column(order: int) -> Column:
+    """``_gram`` of the columns ``context`` and ``suffix``."""
+    turn = _turn(order)
+    return F.shiftleft("context", turn).bitwiseOR(F.shiftrightunsigned("context", 64 - turn)).bitwiseXOR(F.col("suffix"))
+
+
+def _grams(tokens: np.ndarray, place: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each n from 2 to ``order``: n, the tokens that end an n-gram, and hashes of its context, its suffix and itself."""
+    shorter = tokens
+    for n in range(2, order + 1):
+        at = np.flatnonzero(place >= n - 1)
+        context, suffix = shorter[at - 1], shorter[at]
+        gram = _gram(context, suffix, n)
+        yield n, at, context, suffix, gram
+        shorter = np.zeros_like(tokens)
+        shorter[at] = gram
 
 
 class BackoffAutomaton:
-    """States and arcs over the context words, all as sorted arrays of n-gram numbers.
+    """The part of the automaton that is in memory: words and longer n-grams by sorted hashes.
 
-    ``arcs[n]`` holds the n-grams, which are arcs from the state of their first
-    n - 1 words and, as states, have the failure weights ``backoff[n]``.
+    ``backoff[n]`` holds the failure weights of the n-grams, and ``beyond[n]``
+    what their arcs give beyond failure and the shorter n-gram.
     """
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, tokens: int, types: int):
-        order = np.argsort(words)
-        self.words, self.counts = words[order], counts[order]
-        self.tokens, self.types = tokens, types
-        self.context = np.flatnonzero(self.counts >= CONTEXT_SHARE * tokens)
-        self.base = len(self.context) + 1
-        self.arcs: dict[int, np.ndarray] = {1: np.arange(len(self.context))}
-        self.log_p: dict[int, np.ndarray] = {1: self.unigram(self.counts[self.context])}
-        self.backoff: dict[int, np.ndarray] = {}
-        self._counts = {1: self.counts[self.context]}
-
-    def unigram(self, counts: np.ndarray) -> np.ndarray:
+    def __init__(self, words: np.ndarray, counts: np.ndarray, tokens: int, types: int, order: int):
+        by_hash = np.argsort(words)
+        self.words, self.counts = words[by_hash], counts[by_hash]
+        self.tokens, self.types, self.order = tokens, types, order
+        self.context = np.arange(len(self.words))
+        self.log_p = {1: self.unigram(self.counts)}
+        self.grams, self.beyond = {1: self.words}, {1: np.zeros(len(self.words))}
+        self.backoff = {1: np.zeros(len(self.words))}
+        self._counts = {1: self.counts}
+
+    def unigram(self, counts: np.ndarray | float) -> np.ndarray:
         return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.types + 1)))
 
-    def context_ids(self, hashes: np.ndarray) -> np.ndarray:
-        return _find(self.words[self.context], hashes)
-
-    def add_order(self, n: int, grams: np.ndarray, counts: np.ndarray) -> None:
-        """Add the n-grams of one more order, with absolute discounting; what is discounted or rare goes to backoff."""
-        order = np.argsort(grams)
-        grams, counts = grams[order], counts[order]
-        state = _find(self.arcs[n - 1], grams // self.base)
-        shorter = grams % np.int64(self.base) ** (n - 1)
-        p = (counts - DISCOUNT) / self._counts[n - 1][state]
-        lower = 10 ** self.log_p[n - 1][_find(self.arcs[n - 1], shorter)]
-        size = len(self.arcs[n - 1])
-        left, lower_left = (1 - np.bincount(state, v, size) for v in (p, lower))
-        self.backoff[n - 1] = np.log10(np.maximum(left, 1e-9) / np.maximum(lower_left, 1e-9))
-        self.arcs[n], self.log_p[n], self._counts[n] = grams, np.log10(p), counts
+    def add_order(self, n: int, grams: np.ndarray, beyond: np.ndarray) -> None:
+        by_hash = np.argsort(grams)
+        self.grams[n], self.beyond[n], self.backoff[n] = grams[by_hash], beyond[by_hash], np.zeros(len(grams))
 
-    def gains(self, ids: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """Log probability of each token beyond its unigram one, on one way through the automaton from left to right.
+    def add_backoff(self, n: int, grams: np.ndarray, backoff: np.ndarray) -> None:
+        at = _find(self.grams[n], grams)
+        self.backoff[n][at[at >= 0]] = backoff[at >= 0]
 
-        The state before a token is the longest known n-gram that ends there,
-        so the states of all tokens are looked up together; then the tokens
-        without an arc follow the failure arcs, state by state.
+    def read(self, tokens: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+        """Log probability of each token beyond its unigram one, as far as memory has it.
+
+        Also returns the places and hashes of the n-grams to look up in the table.
         """
-        gain, open_ = np.zeros(len(ids)), np.ones(len(ids), bool)
-        unigram = np.where(ids >= 0, self.log_p[1][ids] if len(self.log_p[1]) else 0.0, 0.0)
-        for n in sorted(self.arcs, reverse=True)[:-1]:
-            before = np.append(-1, _find(self.arcs[n - 1], _grams(ids, place, n - 1, self.base))[:-1])
-            before[place == 0] = -1
-            here = np.flatnonzero(open_ & (before >= 0))
-            arc = _find(self.arcs[n], _grams(ids, place, n, self.base)[here])
-            read, failed = here[arc >= 0], here[arc < 0]
-            gain[read] += self.log_p[n][arc[arc >= 0]] - unigram[read]
-            gain[failed] += self.backoff[n - 1][before[failed]]
-            open_[read] = False
-        return gain
+        gain, missing = np.zeros(len(tokens)), []
+        ends = np.arange(len(tokens)), tokens
+        for n, at, gram in [(1, *ends), *((n, at, gram) for n, at, _, _, gram in _grams(tokens, place, self.order))]:
+            found = _find(self.grams[n], gram)
+            known, found = found >= 0, found[found >= 0]
+            gain[at[known]] += self.beyond[n][found]
+            after = at[known] + 1
+            followed = after < len(tokens)
+            followed[followed] = place[after[followed]] > 0
+            gain[after[followed]] += self.backoff[n][found[followed]]
+            missing.append((at[~known], gram[~known]))
+        return gain, missing
+
+    def gains(self, ids: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """``read`` for tokens given as numbers of words in memory."""
+        return self.read(self.words[ids], place)[0]
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a table in the shared folder, where it takes less room than a checkpoint."""
+    path = new_folder(df.sparkSession, "ngrams")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def train_automaton(docs: DataFrame, order: int = 3) -> tuple[BackoffAutomaton, DataFrame]:
-    """Learn from every row of ``docs(text)``; also returns ``(word, n)``, the counts of all tokens by hash."""
+    """Learn from every row of ``docs(text)``; also returns the weights of all n-grams by hash.
+
+    Weights: ``(gram, known, base, gain)``, to be summed where a hash repeats;
+    ``base`` is what the count of a word adds to the log probability of an unseen one.
+    """
     texts = docs.select("text")
     counted = texts.mapInPandas(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = checkpointed(counted)
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     frequent = counts.filter(F.col("n") >= WORD_SHARE * tokens).toPandas()  # at most 1 / WORD_SHARE rows
-    model = BackoffAutomaton(frequent["word"].to_numpy(), frequent["n"].to_numpy(), tokens, types)
+    model = BackoffAutomaton(frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64), tokens, types, order)
 
     def count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _slices(batches):
             hashes, codes, _, place = _tokens(batch["text"])
-            ids = model.context_ids(hashes)[codes]
-            for n in range(2, order + 1):
-                gram, count = np.unique(_grams(ids, place, n, model.base), return_counts=True)
-                yield pd.DataFrame({"order": n, "gram": gram, "n": count})[gram >= 0]
-
-    grams = texts.mapInPandas(count_grams, "order int, gram long, n long").groupBy("order", "gram").agg(F.sum("n").alias("n"))
-    kept = grams.filter(F.col("n") >= NGRAM_SHARE * tokens).toPandas()  # at most 1 / NGRAM_SHARE rows per order
-    for n in range(2, order + 1):
-        rows = kept[kept["order"] == n]
-        model.add_order(n, rows["gram"].to_numpy(np.int64), rows["n"].to_numpy())
-    return model, counts
+            for n, _, context, suffix, gram in _grams(hashes[codes], place, order):
+                _, first, count = np.unique(gram, return_index=True, return_counts=True)
+                yield pd.DataFrame({"order": n, "context": context[first], "suffix": suffix[first], "n": count})
 
+    grams = texts.mapInPandas(count_grams, "order int, context long, suffix long, n long")
+    grams = _stored(grams.groupBy("order", "context", "suffix").agg(F.sum("n").alias("n")))
 
-def score_texts(docs: DataFrame, model: BackoffAutomaton, counts: DataFrame) -> DataFrame:
+    p = (F.col("n") + 0.5) / (tokens + 0.5 * (types + 1))
+    shorter = counts.select(F.col("word").alias("suffix"), p.alias("lower"))
+    nothing = F.lit(0.0)
+    weights = counts.select(F.col("word").alias("gram"), F.lit(1).alias("known"), (F.log10(p) - float(model.unigram(0))).alias("base"), nothing.alias("gain"))
+    for n in range(2, order + 1):
+        # absolute discounting: what is taken from the seen words of a state goes to its failure arc
+        arcs = _stored(grams.filter(F.col("order") == n).drop("order").join(shorter, "suffix"))
+        states = arcs.groupBy("context").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("arcs"), F.sum("lower").alias("lower"))
+        left = DISCOUNT * F.col("arcs") / F.col("total")
+        backoff = F.log10(F.greatest(left, F.lit(1e-9)) / F.greatest(1 - F.col("lower"), F.lit(1e-9)))
+        states = _stored(states.select("context", "total", backoff.alias("backoff")))
+        log_p = F.log10((F.col("n") - DISCOUNT) / F.col("total"))
+        read = arcs.join(states, "context").select(
+            _gram_column(n).alias("gram"), "n", log_p.alias("log_p"), (log_p - F.col("backoff") - F.log10("lower")).alias("beyond")
+        )
+        read = _stored(read)
+        shorter = read.select(F.col("gram").alias("suffix"), F.pow(F.lit(10.0), "log_p").alias("lower"))
+        for table, gram, gain in ((read, "gram", "beyond"), (states, "context", "backoff")):
+            weights = weights.unionAll(table.select(gram, F.lit(0), nothing, gain))
+
+        # at most 1 / NGRAM_SHARE n-grams, and as many states as there are shorter ones in memory
+        kept = read.filter(F.col("n") >= NGRAM_SHARE * tokens).select("gram", "beyond").toPandas()
+        model.add_order(n, kept["gram"].to_numpy(np.int64), kept["beyond"].to_numpy(float))
+        share = WORD_SHARE if n == 2 else NGRAM_SHARE
+        kept = states.filter(F.col("total") >= share * tokens).select("context", "backoff").toPandas()
+        model.add_backoff(n - 1, kept["context"].to_numpy(np.int64), kept["backoff"].to_numpy(float))
+    return model, weights
+
+
+def score_texts(docs: DataFrame, model: BackoffAutomaton, weights: DataFrame) -> DataFrame:
     """``(doc_id, n_tokens, n_known, base_score, score)`` for every row of ``docs(doc_id, text)``.
 
     ``base_score`` is the log10 probability of the text by single words,
@@ -178,28 +224,22 @@ def score_texts(docs: DataFrame, model: BackoffAutomaton, counts: DataFrame) ->
             doc_id, size = batch["doc_id"].to_numpy(), len(batch)
             at = _find(model.words, hashes)
             count = np.where(at >= 0, model.counts[at] if len(model.counts) else 0, 0)
-            known = at[codes] >= 0
-            base = np.bincount(row[known], model.unigram(count)[codes[known]], size)
-            gain = np.bincount(row, model.gains(model.context_ids(hashes)[codes], place), size)
-            yield pd.DataFrame(
-                {"doc_id": doc_id, "word": _hashes([b" %d" % i for i in doc_id]), "n": 0, "n_tokens": np.bincount(row, minlength=size)}
-                | {"n_known": np.bincount(row[known], minlength=size), "base": base, "gain": gain}
-            )
-            # words whose counts are not in memory, once per text
-            rare, n = np.unique(row[~known] * len(hashes) + codes[~known], return_counts=True)
+            gain, missing = model.read(hashes[codes], place)
             yield pd.DataFrame(
-                {"doc_id": doc_id[rare // len(hashes)], "word": hashes[rare % len(hashes)], "n": n, "n_tokens": 0, "n_known": 0, "base": 0.0, "gain": 0.0}
+                {"doc_id": doc_id, "gram": _hashes([b" %d" % i for i in doc_id]), "n_tokens": np.bincount(row, minlength=size)}
+                | {"n_known": np.bincount(row[at[codes] >= 0], minlength=size), "base": np.bincount(row, model.unigram(count)[codes], size)}
+                | {"gain": np.bincount(row, gain, size)}
             )
+            for ends, gram in missing:
+                yield pd.DataFrame({"doc_id": doc_id[row[ends]], "gram": gram, "n_tokens": 0, "n_known": 0, "base": 0.0, "gain": 0.0})
 
-    schema = "doc_id long, word long, n int, n_tokens int, n_known int, base double, gain double"
+    schema = "doc_id long, gram long, n_tokens int, n_known int, base double, gain double"
     parts = docs.select("doc_id", "text").mapInPandas(traverse, schema)
-    found = parts.join(counts.withColumnRenamed("n", "count"), "word", "left")
-    log_p = F.log10((F.coalesce("count", F.lit(0)) + 0.5) / (model.tokens + 0.5 * (model.types + 1)))
-    known = F.when(F.col("count").isNotNull(), F.col("n")).otherwise(0)
+    table = weights.toDF("gram", "more_known", "more_base", "more_gain")
+    # a row of a text's own sums matches no n-gram; a looked-up one has no sums, so it may match twice
+    found = parts.join(table, "gram", "left")
+    total = lambda own: F.sum(F.col(own) + F.coalesce(f"more_{own.removeprefix('n_')}", F.lit(0)))
     totals = found.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + known).alias("n_known"),
-        F.sum(F.col("base") + F.col("n") * log_p).alias("base_score"),
-        F.sum("gain").alias("gain"),
+        F.sum("n_tokens").alias("n_tokens"), total("n_known").alias("n_known"), total("base").alias("base_score"), total("gain").alias("gain")
     )
     return totals.select("doc_id", "n_tokens", "n_known", "base_score", (F.col("base_score") + F.col("gain")).alias("score"))

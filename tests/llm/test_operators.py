@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from marketlens.llm import scoring
 from marketlens.llm.components import connected_components
 from marketlens.llm.exact import exact_duplicates
 from marketlens.llm.language import language, train_language_model
@@ -174,6 +175,20 @@ def test_backoff_weights_leave_a_distribution(spark):
         assert sum(10 ** np.array(pairs)) + backoff * unseen == pytest.approx(1, abs=1e-6)
 
 
+def test_rare_ngrams_count_as_much_as_frequent_ones(spark, docs, monkeypatch):
+    def scores():
+        return {r.doc_id: (r.n_tokens, r.n_known, r.base_score, r.score) for r in score_texts(docs, *train_automaton(learned)).collect()}
+
+    learned = docs.filter("doc_id % 3 != 1")
+    in_memory = scores()
+    for share in (0.05, 2.0):  # few or no n-grams in memory
+        monkeypatch.setattr(scoring, "WORD_SHARE", share)
+        monkeypatch.setattr(scoring, "NGRAM_SHARE", share)
+        found = scores()
+        assert found.keys() == in_memory.keys()
+        assert all(found[i] == pytest.approx(in_memory[i], abs=1e-6) for i in found)
+
+
 def test_quality_learns_from_labels(spark):
     good = [(i, " ".join(WORDS[i * 9 : i * 9 + 50]) + ".") for i in range(80)]
     bad = [(100 + i, " ".join(w.upper() + "!!" for w in WORDS[i * 9 : i * 9 + 50])) for i in range(80)]
