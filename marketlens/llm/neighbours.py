@@ -4,8 +4,10 @@ Equal vectors are one node.  A first graph comes from random projections, which
 deal the nodes into cells that are compared inside.  Then neighbours of
 neighbours are joined, round by round: all nodes around a centre meet there,
 and each learns of its nearest.  A search starts at the query's own node, and
-each hop opens the best nodes found so far.  All of this runs on vectors of one
-byte per component; results are ranked by exact cosines of the originals.
+each hop opens the best nodes found so far, until all of them are open.  All of
+this runs on vectors of one byte per component, which cannot tell nearly equal
+vectors apart.  So each query is also compared with the original vectors of all
+nodes in its cells, and all that was found is ranked by exact cosines.
 """
 
 from __future__ import annotations
@@ -23,9 +25,16 @@ from marketlens.sources.storage import checkpointed
 DEGREE = 24
 CELL = 1600
 PROJECTIONS = 12
-DESCENTS = 2
+#: Rounds of joining end when no more than this share of the graph's links is new.
+SETTLED = 0.001
 BEAM = 160
-HOPS = 4
+#: In how many of the projections queries meet the original vectors of their cells.
+EXACT_PROJECTIONS = 3
+#: Decimals of a cosine; what differs beyond them is rounding, as between a vector and a multiple of it.
+DIGITS = 12
+#: The same for cosines of byte codes.
+_CODE_DIGITS = 5
+_QUERIES = 256
 #: How many of a centre's other nodes each node there learns of.
 _TOLD = 8
 _LISTS = "node long, near array<long>, sim array<float>, opened array<boolean>"
@@ -62,7 +71,7 @@ def _lists(node: np.ndarray, near: np.ndarray, sim: np.ndarray, opened: np.ndarr
 
 
 def _nearest_of(lists: DataFrame, size: int) -> DataFrame:
-    """Merge all lists of each node and keep the ``size`` nearest."""
+    """Merge all lists of each node and keep the ``size`` nearest; among equally near ones, those already opened."""
 
     def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _whole_groups(batches, "node"):
@@ -73,7 +82,7 @@ def _nearest_of(lists: DataFrame, size: int) -> DataFrame:
             once = np.ones(len(node), bool)
             once[1:] = (node[1:] != node[:-1]) | (near[1:] != near[:-1])
             node, near, sim, opened = (v[once] for v in (node, near, sim, opened))
-            order = np.lexsort((near, -sim, node))
+            order = np.lexsort((near, ~opened.astype(bool), -sim, node))
             node, near, sim, opened = (v[order] for v in (node, near, sim, opened))
             starts = np.flatnonzero(np.diff(node, prepend=node[:1] - 1))
             rank = np.arange(len(node)) - np.repeat(starts, np.diff(np.append(starts, len(node))))
@@ -90,14 +99,17 @@ def _told(rows: pd.DataFrame, most: int) -> pd.DataFrame:
     np.fill_diagonal(sim, -2)
     most = min(most, len(node) - 1)
     best = np.argpartition(-sim, max(most - 1, 0), axis=1)[:, :most]
-    values = np.take_along_axis(sim, best, axis=1)
+    values = np.take_along_axis(sim, best, axis=1).round(_CODE_DIGITS)
     return pd.DataFrame(
         {"node": node, "near": list(node[best]), "sim": list(values), "opened": list(np.zeros(best.shape, bool))}
     )
 
 
-def _projected(codes: DataFrame, projections: int, cell: int, degree: int) -> DataFrame:
-    """First lists: nodes on the same side of a few random planes are compared; crowded cells are split by hash."""
+def _placed(codes: DataFrame, projections: int, cell: int) -> DataFrame:
+    """``(projection, cell, node, code, parts, part)``: nodes on the same side of a few random planes share a cell.
+
+    Crowded cells have several parts, to which nodes are dealt by hash.
+    """
     bits = max(0, ceil(log2(max(codes.count(), 1) / cell)))
 
     def sides(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -111,13 +123,60 @@ def _projected(codes: DataFrame, projections: int, cell: int, degree: int) -> Da
 
     placed = codes.mapInPandas(sides, "node long, code binary, projection int, cell long")
     sizes = placed.groupBy("projection", "cell").agg(F.count(F.lit(1)).alias("size"))
-    part = F.pmod(F.xxhash64("node", "projection"), F.ceil(F.col("size") / (2 * cell)))
-    placed = placed.join(sizes, ["projection", "cell"]).withColumn("part", part)
-    return placed.groupBy("projection", "cell", "part").applyInPandas(
+    sizes = sizes.select("projection", "cell", F.ceil(F.col("size") / (2 * cell)).alias("parts"))
+    part = F.pmod(F.xxhash64("node", "projection"), F.col("parts"))
+    return placed.join(sizes, ["projection", "cell"]).withColumn("part", part)
+
+
+def _projected(codes: DataFrame, projections: int, cell: int, degree: int) -> DataFrame:
+    """First lists: the nodes in each part of a cell are compared."""
+    return _placed(codes, projections, cell).groupBy("projection", "cell", "part").applyInPandas(
         lambda rows: _told(rows, degree), _LISTS
     )
 
 
+def _in_cells(nodes: DataFrame, codes: DataFrame, starts: DataFrame, most: int, cell: int = CELL) -> DataFrame:
+    """``(node, other)``: the ``most`` nearest of all nodes that share a cell with each of ``starts(node)``, by original vectors.
+
+    A start meets every part of its cell, so a crowded cell is searched whole.
+    """
+    placed = _placed(codes, EXACT_PROJECTIONS, cell).drop("code").join(nodes.select("node", "embedding"), "node")
+    members = placed.select("projection", "cell", "part", "node", "embedding", F.lit(False).alias("asks"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    asking = placed.join(starts, "node").select("projection", "cell", every, "node", "embedding", F.lit(True).alias("asks"))
+
+    def nearest(rows: pd.DataFrame) -> pd.DataFrame:
+        asks = rows["asks"].to_numpy(bool)
+        x = np.stack(rows["embedding"])
+        x /= np.abs(x).max(axis=1, keepdims=True)
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        node, other = rows["node"].to_numpy()[asks], rows["node"].to_numpy()[~asks]
+        by_id = np.argsort(other)
+        other, queries, members = other[by_id], x[asks], x[~asks][by_id]
+        found = [pd.DataFrame({"node": node[:0], "other": node[:0], "sim": np.zeros(0)})]
+        for i in range(0, len(queries), _QUERIES):
+            sim = (queries[i : i + _QUERIES] @ members.T).round(DIGITS)
+            best = np.argsort(-sim, axis=1, kind="stable")[:, :most]  # ties stay in order of id
+            values = np.take_along_axis(sim, best, axis=1).ravel()
+            found.append(pd.DataFrame({"node": np.repeat(node[i : i + _QUERIES], best.shape[1]), "other": other[best].ravel(), "sim": values}))
+        return pd.concat(found, ignore_index=True)
+
+    met = members.unionAll(asking).groupBy("projection", "cell", "part").applyInPandas(nearest, "node long, other long, sim double")
+    met = met.groupBy("node", "other").agg(F.max("sim").alias("sim"))
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("sim"), "other"))
+    return met.withColumn("rank", rank).filter(F.col("rank") <= most).select("node", "other")
+
+
+def _all_opened(lists: DataFrame) -> DataFrame:
+    return lists.withColumn("opened", F.transform("near", lambda _: F.lit(True)))
+
+
+def _unopened(lists: DataFrame) -> tuple[int, int]:
+    """How many entries are not opened, and how many there are."""
+    new = F.size(F.filter("opened", lambda o: ~o))
+    return tuple(lists.agg(F.coalesce(F.sum(new), F.lit(0)), F.coalesce(F.sum(F.size("near")), F.lit(0))).first())
+
+
 def _around(graph: DataFrame, codes: DataFrame, degree: int) -> DataFrame:
     """``(centre, node, code)``: the neighbours of each node and the nearest of those that it is a neighbour of."""
     edges = graph.select(F.col("node").alias("centre"), F.explode(F.arrays_zip("near", "sim")).alias("e"))
@@ -130,7 +189,7 @@ def _around(graph: DataFrame, codes: DataFrame, degree: int) -> DataFrame:
 
 
 def _descend(graph: DataFrame, codes: DataFrame, degree: int) -> DataFrame:
-    """One round: nodes that share a neighbour are compared."""
+    """One round: nodes that share a neighbour are compared.  Links that are not new count as opened."""
 
     def met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _whole_groups(batches, "centre"):
@@ -138,20 +197,22 @@ def _descend(graph: DataFrame, codes: DataFrame, degree: int) -> DataFrame:
             yield pd.concat(found, ignore_index=True)
 
     told = _by(_around(graph, codes, degree), "centre").mapInPandas(met, _LISTS)
-    return _nearest_of(graph.unionAll(told), degree)
+    return _nearest_of(_all_opened(graph).unionAll(told), degree)
 
 
 def neighbour_graph(
-    codes: DataFrame, degree: int = DEGREE, cell: int = CELL, projections: int = PROJECTIONS, descents: int = DESCENTS
+    codes: DataFrame, degree: int = DEGREE, cell: int = CELL, projections: int = PROJECTIONS, settled: float = SETTLED
 ) -> DataFrame:
     """``(node, near, sim, opened)``: about the ``degree`` nearest nodes of each row of ``codes(node, code)``."""
     graph = checkpointed(_nearest_of(_projected(codes, projections, cell, degree), degree))
-    for _ in range(descents):
+    new, links = _unopened(graph)
+    while new > settled * links:
         graph = checkpointed(_descend(graph, codes, degree))
+        new, links = _unopened(graph)
     return graph
 
 
-def _search(graph: DataFrame, codes: DataFrame, starts: DataFrame, degree: int, beam: int, hops: int) -> DataFrame:
+def _search(graph: DataFrame, codes: DataFrame, starts: DataFrame, degree: int, beam: int) -> DataFrame:
     """Lists of the nearest nodes found from each of ``starts(node)``."""
     around = _around(graph, codes, degree).groupBy("centre")
     links = around.agg(F.collect_list("node").alias("near"), F.collect_list("code").alias("codes"))
@@ -163,17 +224,16 @@ def _search(graph: DataFrame, codes: DataFrame, starts: DataFrame, degree: int,
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             query = _unit(rows["code"]) if len(rows) else None
-            sims = [_unit(c) @ x for c, x in zip(rows["codes"], query)] if len(rows) else []
+            sims = [(_unit(c) @ x).round(_CODE_DIGITS) for c, x in zip(rows["codes"], query)] if len(rows) else []
             yield pd.DataFrame(
                 {"node": rows["node"], "near": rows["near"], "sim": sims, "opened": [np.zeros(len(s), bool) for s in sims]}
             )
 
-    for _ in range(hops):
+    while _unopened(state)[0]:
         entries = state.select("node", F.explode(F.arrays_zip("near", "opened")).alias("e"))
         frontier = entries.filter("not e.opened").select("node", F.col("e.near").alias("centre"))
         asked = frontier.join(starts, "node").join(links, "centre").select("node", "code", "near", "codes")
-        known = state.withColumn("opened", F.transform("near", lambda _: F.lit(True)))
-        state = checkpointed(_nearest_of(known.unionAll(asked.mapInPandas(compared, _LISTS)), beam))
+        state = checkpointed(_nearest_of(_all_opened(state).unionAll(asked.mapInPandas(compared, _LISTS)), beam))
     return state
 
 
@@ -192,7 +252,7 @@ def _bytes(embedding: Column) -> Column:
     return coded(embedding)
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, beam: int = BEAM, hops: int = HOPS) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, beam: int = BEAM) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest others of each row where ``is_query`` holds.
 
     ``vectors(vec_id, embedding)``; nearness is the cosine, ties go to the
@@ -216,11 +276,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, beam: i
     asked = checkpointed(asked)
 
     graph = neighbour_graph(codes)
-    found = _search(graph, codes, asked.select("node").distinct(), DEGREE, beam, hops)
-    near = found.select("node", F.explode(F.slice("near", 1, 4 * k + 1)).alias("other"))
+    starts = asked.select("node").distinct()
+    found = _search(graph, codes, starts, DEGREE, beam).select("node", F.explode("near").alias("other"))
+    near = found.unionAll(_in_cells(nodes, codes, starts, k + 1)).distinct()
     own = nodes.select("node", F.col("embedding").alias("x"))
     others = nodes.select(F.col("node").alias("other"), F.col("embedding").alias("y"), "members")
-    scored = near.join(own, "node").join(others, "other").select("node", _cosine(F.col("x"), F.col("y")).alias("score"), F.explode("members").alias("vec_id"))
+    scored = near.join(own, "node").join(others, "other").select("node", F.round(_cosine(F.col("x"), F.col("y")), DIGITS).alias("score"), F.explode("members").alias("vec_id"))
     best = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "vec_id"))
     scored = scored.withColumn("place", best).filter(F.col("place") <= k + 1)
     results = asked.join(scored, "node").filter(F.col("query_id") != F.col("vec_id"))

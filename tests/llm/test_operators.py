@@ -231,6 +231,23 @@ def test_nearest_neighbours_with_copies_and_unusable_vectors(spark):
     assert {r.query_id for r in found} == set(range(0, 300, 50))
 
 
+def test_nearest_neighbours_in_a_large_group_of_nearly_equal_vectors(spark):
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(4500, 16))
+    x[500:] = x[0] + draw.normal(size=(4000, 16)) * 1e-4
+    x[1000:1400] = x[1000] * draw.uniform(0.5, 2, size=(400, 1))  # multiples of one vector are ties
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in sorted(nearest_neighbours(vectors, F.col("vec_id") % 50 == 0).collect()):
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    unit, hits = x / np.linalg.norm(x, axis=1, keepdims=True), 0
+    for q in range(0, 4500, 50):
+        sims = (unit @ unit[q]).round(12)
+        sims[q] = -2
+        hits += len({*found[q]} & {*np.lexsort((np.arange(4500), -sims))[:5].tolist()})
+    assert hits >= 0.99 * 5 * 90
+
+
 def test_preferences_share_one_prompt(spark):
     schema = "conv_id long, turn long, role string, text string"
     chosen = [(1, 1, "assistant", "good"), (1, 0, "user", "q"), (2, 0, "user", None), (3, 0, "user", "x")]
