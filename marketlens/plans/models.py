@@ -377,12 +377,19 @@ def technical_forecast(spark: SparkSession, data_dir: str, horizon: int = 7, see
 
 
 def pooled_valuation_model_comparison(
-    spark: SparkSession, data_dir: str, tree_depth: int = 20, forest_depth: int = 12, tree_bins: int = 128, forest_bins: int = 64
+    spark: SparkSession,
+    data_dir: str,
+    tree_depth: int = 20,
+    forest_depth: int = 12,
+    tree_bins: int = 128,
+    forest_bins: int = 64,
+    boosting_bins: int = 128,
 ) -> DataFrame:
     """One MLlib model per algorithm over all series' training rows, scored per series.
 
-    The depths and bins bound the single tree and the forest; MLlib allows
-    depths up to 30, at a far longer run.
+    The depths bound the single tree and the forest; MLlib allows depths up to
+    30, at a far longer run.  The bins are the split points tried per feature:
+    128 for the tree and for boosting, 64 for the forest.
     Features are standardized with pooled training statistics.  KNN is left
     out: pooled exact neighbours would compare every pair of rows across the
     panel.
@@ -414,7 +421,7 @@ def pooled_valuation_model_comparison(
         "linear": LinearRegression(solver="normal", regParam=0.0),
         "decision_tree": DecisionTreeRegressor(maxDepth=tree_depth, maxBins=tree_bins, seed=42),
         "random_forest": RandomForestRegressor(numTrees=100, maxDepth=forest_depth, featureSubsetStrategy="all", maxBins=forest_bins, seed=42),
-        "gradient_boosting": GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.1, seed=42),
+        "gradient_boosting": GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.1, maxBins=boosting_bins, seed=42),
     }
     preds = None
     for name, est in estimators.items():
