@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.centroids import centroid_clusters
 from marketlens.llm.exact import exact_duplicates
 from marketlens.llm.language import language, train_language_model
 from marketlens.llm.mixing import words_taken
 from marketlens.llm.neighbours import nearest_neighbours
 from marketlens.llm.quality import quality_score, train_quality_model
+from marketlens.llm.repeats import repeated_passages
 from marketlens.llm.scoring import score_texts, train_automaton
 from marketlens.llm.sentencepiece import encode_documents, model_path
 from marketlens.llm.simhash import near_duplicates
@@ -83,3 +85,22 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_language_model(docs.filter(~_held_out(3)))
     found = docs.select("doc_id", _held_out(3).alias("held_out"), language(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector, and how close the clusters are."""
+    found = centroid_clusters(read_table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.transform("centroid", lambda v: v.cast("string")), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document occurs earlier in the corpus, and a digest of the rest."""
+    found = repeated_passages(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
