@@ -22,6 +22,9 @@ Conventions (all whole coupon periods, no day count):
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +35,8 @@ from marketlens.sources.bond_tickets import FREQUENCIES
 YIELD_LO, YIELD_HI = -0.99, 10.0
 BISECTION_STEPS = 10
 NEWTON_STEPS = 6
+# Moves of the yield, in percentage points, under which books are valued.
+RATE_SHIFTS = (-2, -1, 0, 1, 2)
 
 
 def _freq_per_year(frequency: Column) -> Column:
@@ -163,6 +168,19 @@ def pay_date(period: Column) -> Column:
     return F.when(period < F.col("n_flows"), _schedule_date(period)).otherwise(F.col("maturity_date"))
 
 
+def payments_made(as_of: Column) -> Column:
+    """How many payments of a frame from ``with_cashflows`` are due up to ``as_of``.
+
+    Whole steps of months since settlement, less one if the last of them falls
+    on a later day of that month; no schedule is built.
+    """
+    months = _month_index(as_of) - _month_index(F.col("settlement_date"))
+    steps = F.floor(months / F.col("step_months")).cast("int")
+    later = (months % F.col("step_months") == 0) & (_sticky_day(steps) > F.dayofmonth(as_of))
+    coupons = F.least(steps - later.cast("int"), F.col("n_flows") - 1)
+    return F.when(as_of >= F.col("maturity_date"), F.col("n_flows")).otherwise(F.greatest(coupons, F.lit(0)))
+
+
 def cashflow(period: Column) -> Column:
     """Cash flow of ``period`` on a frame from ``with_cashflows``."""
     return F.when(period < F.col("n_flows"), F.col("coupon_amount")).otherwise(F.col("final_cashflow"))
@@ -283,6 +301,35 @@ def book_ladder(flows: DataFrame) -> DataFrame:
     )
 
 
+def book_rate_risk(yields: DataFrame, as_of: date, shifts: Sequence[int] = RATE_SHIFTS) -> DataFrame:
+    """Worth of each book's outstanding trades at their own yields moved by each of ``shifts`` percentage points.
+
+    ``yields`` comes from ``yield_to_maturity``.  Payments after ``as_of`` are
+    discounted over whole periods from the next one on.  Their worth is a closed
+    form of how many are left, so a trade is one row however long it runs, and a
+    book of any size is summed in parts.  Trades whose discount factor would not
+    be positive at the lowest shift are left out of every row.
+    """
+    day, f = F.lit(as_of), F.col("freq_per_year").cast("double")
+    held = yields.where(F.col("ytm_pct").isNotNull() & (F.col("settlement_date") <= day) & (day < F.col("maturity_date")))
+    held = held.where(1 + (F.col("ytm_pct") + min(shifts)) / (100 * f) > 0)
+    held = held.withColumn("left", F.col("n_flows") - payments_made(day))
+
+    def worth(shift: int) -> Column:
+        rate = (F.col("ytm_pct") + shift) / 100
+        return F.sum(present_value(rate, f, F.col("left"), F.col("coupon_amount"), F.col("final_cashflow")))
+
+    books = held.groupBy("book").agg(
+        F.count(F.lit(1)).alias("n_trades"),
+        F.sum("face_value").alias("face_value"),
+        worth(0).alias("unmoved"),
+        F.array(*[F.struct(F.lit(s).alias("shift_pct"), worth(s).alias("market_value")) for s in shifts]).alias("shifts"),
+    )
+    rows = books.select("book", "n_trades", "face_value", "unmoved", F.inline("shifts"))
+    change = F.try_divide(F.col("market_value"), F.col("unmoved")) * 100 - 100
+    return rows.select("book", "shift_pct", "n_trades", "face_value", "market_value", change.alias("change_pct"))
+
+
 def label_cashflows(exploded: DataFrame, pay_final_coupon: bool = False) -> DataFrame:
     """Add ``label``: 'Coupon', 'Principal' (aligned, face only) or 'Coupon + Principal'."""
     is_last = F.col("period_no") == F.col("n_flows")

@@ -69,15 +69,19 @@ def technical_features(market: DataFrame, minimum: int = MIN_TECHNICAL_ROWS) ->
 # --- split and scaling ----------------------------------------------------------
 
 
+def split_key(seed: int = SPLIT_SEED) -> Column:
+    """Hash of seed, series and date; the first rows of a series in its order are test rows."""
+    return F.sha2(F.concat_ws("|", F.lit(str(seed)), F.col("series_id"), F.col("obs_date").cast("string")), 256)
+
+
 def assign_split(rows: DataFrame, seed: int = SPLIT_SEED, test_share: float = TEST_SHARE) -> DataFrame:
     """Add ``is_test``: exactly ceil(share * n) rows of each series, chosen by a seeded hash.
 
-    The order key hashes (seed, series, date), so the choice depends neither
-    on row order nor on partitioning nor on other series.
+    The choice depends neither on row order nor on partitioning nor on other
+    series.
     """
-    key = F.sha2(F.concat_ws("|", F.lit(str(seed)), F.col("series_id"), F.col("obs_date").cast("string")), 256)
     grp = Window.partitionBy("series_id")
-    pos = F.row_number().over(grp.orderBy(key, "obs_date"))
+    pos = F.row_number().over(grp.orderBy(split_key(seed), "obs_date"))
     n = F.count(F.lit(1)).over(grp)
     return rows.withColumn("is_test", pos <= F.ceil(n * F.lit(test_share)))
 
@@ -164,8 +168,8 @@ def linear_predict(rows: DataFrame, coefs: DataFrame, features: list[str], out:
 # --- k nearest neighbours -----------------------------------------------------------
 
 
-def spread_groups(df: DataFrame, key: str = "series_id") -> DataFrame:
-    """Hash-partition by ``key`` into at least as many partitions as the cluster has cores.
+def spread_groups(df: DataFrame, *key: str) -> DataFrame:
+    """Hash-partition by ``key``, the series by default, into at least as many partitions as the cluster has cores.
 
     Grouped Python steps are CPU-bound on few bytes, so size-based
     partition coalescing would starve them of parallelism; an explicit
@@ -174,8 +178,7 @@ def spread_groups(df: DataFrame, key: str = "series_id") -> DataFrame:
     spark = df.sparkSession
     setting = str(spark.conf.get("spark.sql.shuffle.partitions", "0"))
     n = max(spark.sparkContext.defaultParallelism, int(setting) if setting.isdigit() else 0)
-    return df.repartition(n, key)
-
+    return df.repartition(n, *(key or ["series_id"]))
 
 
 def nearest_mean(xt: np.ndarray, yt: np.ndarray, xq: np.ndarray, k: int) -> np.ndarray:
@@ -265,14 +268,15 @@ def rank_by_rmse(metrics: DataFrame, out: str = "rank") -> DataFrame:
     return metrics.withColumn(out, F.row_number().over(w))
 
 
-def leaderboard(metrics: DataFrame, digits: int = 2) -> DataFrame:
-    """Models ranked by unrounded RMSE, then metrics rounded half to even."""
+def leaderboard(metrics: DataFrame, digits: int = 2, r2_digits: int | None = None) -> DataFrame:
+    """Models ranked by unrounded RMSE, then metrics rounded half to even; R^2 to ``r2_digits`` if given."""
     ranked = rank_by_rmse(metrics)
     return ranked.select(
         "series_id",
         "model",
         "rank",
-        *[round_half_even(F.col(c), digits).alias(c) for c in ("mae", "rmse", "r2")],
+        *[round_half_even(F.col(c), digits).alias(c) for c in ("mae", "rmse")],
+        round_half_even(F.col("r2"), digits if r2_digits is None else r2_digits).alias("r2"),
     )
 
 

@@ -9,6 +9,8 @@ rows in one task.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,6 +107,11 @@ def yield_to_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _yields(spark, data_dir).select("trade_id", "ytm_pct")
 
 
+def book_rate_risk(spark: SparkSession, data_dir: str, as_of: date = date(2025, 12, 31)) -> DataFrame:
+    """What each book's outstanding trades are worth, and would be if yields moved by up to two points."""
+    return Y.book_rate_risk(_yields(spark, data_dir), as_of)
+
+
 def final_coupon_yields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yield when an aligned maturity also pays its last coupon, and the change from the default."""
     flows = _flows(spark, data_dir, pay_final_coupon=True)

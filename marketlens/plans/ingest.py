@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from marketlens.operators import returns as R
+from marketlens.operators.quality import feed_audit
 from marketlens.plans import market
 from marketlens.sources import valuation_csv as V
 from marketlens.sources.storage import checkpointed, new_folder
@@ -111,6 +112,11 @@ def curate_index_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return curated_rows(read_table(spark, data_dir, "index_daily").select(*CURATED_COLUMNS))
 
 
+def index_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with each series of the daily feed as delivered."""
+    return feed_audit(read_table(spark, data_dir, "index_daily"))
+
+
 def read_by_series(spark: SparkSession, path: str) -> DataFrame:
     """A table partitioned by series_id, whose codes stay text: left to itself Spark reads ``007`` as a number."""
     found = spark.read.parquet(path).schema

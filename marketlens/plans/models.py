@@ -15,7 +15,6 @@ five-model comparison fits every model per series inside one
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import forecast as FC
 from marketlens.operators import models as M
 from marketlens.operators import trees as TR
+from marketlens.operators.regressors import predictions
 from marketlens.sources.storage import checkpointed
 from marketlens.sources.tables import load_market
 
@@ -249,31 +249,9 @@ def _fit_models(models: list[str], features: list[str], n_trees: int = 100):
         train = pdf[pdf["role"] == "train"].sort_values("obs_date", kind="stable")
         if train.empty:
             return pd.DataFrame(columns=["series_id", "model", "role", "obs_date", "step", "price", "actual", "predicted"])
-        raw = train[features].to_numpy(dtype=float)
-        # the computed deviation of equal values can be rounding noise instead of 0
-        mean, sd = raw.mean(axis=0), np.where(np.ptp(raw, axis=0) == 0, 1.0, raw.std(axis=0))
-
-        def scale(frame):
-            return (frame[features].to_numpy(dtype=float) - mean) / sd
-
-        xt, yt = scale(train), train["target"].to_numpy(dtype=float)
-        xa = scale(pdf)
+        raw, target = train[features].to_numpy(dtype=float), train["target"].to_numpy(dtype=float)
         out = []
-        for name in models:
-            if name == "linear":
-                design = np.c_[np.ones(len(xt)), xt]
-                coef = np.linalg.lstsq(design, yt, rcond=None)[0]
-                pred = np.c_[np.ones(len(xa)), xa] @ coef
-            elif name == "decision_tree":
-                pred = TR.fit_tree(xt, yt).predict(xa)
-            elif name == "random_forest":
-                pred = TR.predict_forest(TR.fit_forest(xt, yt, n_trees, seed=42), xa)
-            elif name == "gradient_boosting":
-                pred = TR.predict_boosting(TR.fit_boosting(xt, yt, 100, 3, 0.1), xa)
-            elif name == "knn":
-                pred = M.nearest_mean(xt, yt, xa, 5)
-            else:
-                raise ValueError(f"unknown model {name!r}")
+        for name, pred in predictions(models, raw, target, pdf[features].to_numpy(dtype=float), n_trees):
             out.append(
                 pd.DataFrame(
                     {
@@ -327,9 +305,7 @@ def _comparison(scored: DataFrame, actual_col, pred_col) -> DataFrame:
 
 def compare_valuation_models(market: DataFrame) -> DataFrame:
     """Five regressors of price on valuation ratios per series of ``market`` rows."""
-    rows = M.require_min_rows(M.valuation_features(market), M.MIN_VALUATION_ROWS)
-    scored = _scored(rows, M.VALUATION_FEATURES, VALUATION_MODELS, None)
-    return _comparison(scored, F.col("actual"), F.col("predicted"))
+    return _comparison(_valuation_scored(market), F.col("actual"), F.col("predicted"))
 
 
 def valuation_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,10 +315,8 @@ def valuation_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def technical_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three regressors of ln(1 + price) on rolling features, scored in price units."""
-    rows = M.technical_features(load_market(spark, data_dir))
-    scored = _scored(rows, M.TECHNICAL_FEATURES, TECHNICAL_MODELS, None)
     # predictions map back to price units; the delivered price is the actual
-    return _comparison(scored, F.col("price"), F.expm1("predicted"))
+    return _comparison(_technical_scored(load_market(spark, data_dir)), F.col("price"), F.expm1("predicted"))
 
 
 def _forecast(scored: DataFrame, log_space: bool) -> DataFrame:
@@ -357,6 +331,16 @@ def valuation_forecast(spark: SparkSession, data_dir: str, horizon: int = 7) ->
     return forecast_valuation(load_market(spark, data_dir), horizon)
 
 
+def _valuation_scored(market: DataFrame, scenario_of=None) -> DataFrame:
+    rows = M.require_min_rows(M.valuation_features(market), M.MIN_VALUATION_ROWS)
+    return _scored(rows, M.VALUATION_FEATURES, VALUATION_MODELS, scenario_of and scenario_of(FC.latest_rows(rows)))
+
+
+def _technical_scored(market: DataFrame, scenario_of=None) -> DataFrame:
+    rows = M.technical_features(market)
+    return _scored(rows, M.TECHNICAL_FEATURES, TECHNICAL_MODELS, scenario_of and scenario_of(FC.latest_rows(rows)))
+
+
 def forecast_valuation(market: DataFrame, horizon: int = 7) -> DataFrame:
     """Drift-scenario forecasts with bands for every series of ``market`` rows."""
     rows = M.require_min_rows(M.valuation_features(market), M.MIN_VALUATION_ROWS)
@@ -368,14 +352,54 @@ def forecast_valuation(market: DataFrame, horizon: int = 7) -> DataFrame:
     )
 
 
+def _noisy(horizon: int, seed: int):
+    return lambda last: FC.noise_scenario(last, horizon, M.TECHNICAL_FEATURES, seed=seed)
+
+
 def technical_forecast(spark: SparkSession, data_dir: str, horizon: int = 7, seed: int = 42) -> DataFrame:
     """Per series and model: price over H days from noisy rolling features, asymmetric log band."""
-    rows = M.technical_features(load_market(spark, data_dir))
-    scenario = FC.noise_scenario(FC.latest_rows(rows), horizon, M.TECHNICAL_FEATURES, seed=seed)
-    out = _forecast(_scored(rows, M.TECHNICAL_FEATURES, TECHNICAL_MODELS, scenario), log_space=True)
+    out = _forecast(_technical_scored(load_market(spark, data_dir), _noisy(horizon, seed)), log_space=True)
     return out.select("series_id", "model", "step", F.col("obs_date").alias("date"), "predicted", "lower", "upper", "sigma")
 
 
+def technical_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Technical models per series ranked by held-out error, R^2 to four places."""
+    test = _held_out(_technical_scored(load_market(spark, data_dir)), log_space=True)
+    return M.leaderboard(M.regression_metrics(test), r2_digits=4)
+
+
+def _held_out(scored: DataFrame, log_space: bool) -> DataFrame:
+    """Predictions for test rows, in price units, beside the delivered price."""
+    predicted = F.expm1("predicted") if log_space else F.col("predicted")
+    test = scored.where(F.col("role") == "test")
+    return test.select("series_id", "model", "obs_date", F.col("price").alias("actual"), predicted.alias("predicted"))
+
+
+def held_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the valuation and the technical models predict for the days that they were not fitted on."""
+    market = load_market(spark, data_dir)
+    valuation = _held_out(_valuation_scored(market), log_space=False).withColumn("family", F.lit("valuation"))
+    technical = _held_out(_technical_scored(market), log_space=True).withColumn("family", F.lit("technical"))
+    both = M.residuals(valuation.unionByName(technical))
+    return both.select("family", "series_id", "model", "obs_date", "actual", "predicted", "residual")
+
+
+def _paths(scored: DataFrame, log_space: bool) -> DataFrame:
+    """Each model's forecast, led by the last row that its series was modelled on."""
+    known = scored.where(F.col("role") != "scenario").groupBy("series_id", "model")
+    anchors = known.agg(F.max("obs_date").alias("obs_date"), F.max_by("price", "obs_date").alias("price"))
+    return FC.forecast_path(_forecast(scored, log_space).withColumn("date", F.col("obs_date")), anchors)
+
+
+def model_forecast_paths(spark: SparkSession, data_dir: str, horizon: int = 7, seed: int = 42) -> DataFrame:
+    """The line from the last actual price into the forecast, for every valuation and technical model."""
+    market = load_market(spark, data_dir)
+    valuation = _paths(_valuation_scored(market, lambda last: FC.drift_scenario(last, horizon)), log_space=False)
+    technical = _paths(_technical_scored(market, _noisy(horizon, seed)), log_space=True)
+    both = valuation.withColumn("family", F.lit("valuation")).unionByName(technical.withColumn("family", F.lit("technical")))
+    return both.select("family", "series_id", "model", "step", "date", "predicted", "lower", "upper", "sigma")
+
+
 def pooled_valuation_model_comparison(
     spark: SparkSession,
     data_dir: str,

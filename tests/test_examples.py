@@ -204,9 +204,9 @@ def test_min_history(spark):
             [("S", D(2020, 1, 1) + dt.timedelta(days=i), 100.0 + i, 10.0, 2.0, 1.0) for i in range(n)], MARKET_SCHEMA
         )
 
-    assert M.history_counts(M.technical_candidates(series(39))).first()["n_usable"] == 30
-    assert M.history_counts(M.technical_candidates(series(39))).first()["passes"]
-    assert not M.history_counts(M.technical_candidates(series(38))).first()["passes"]
+    assert M.history_counts(series(39)).first()["n_usable"] == 30
+    assert M.history_counts(series(39)).first()["passes"]
+    assert not M.history_counts(series(38)).first()["passes"]
 
 
 def test_linear_fit_matches_least_squares(spark):
@@ -272,6 +272,16 @@ def test_trees_fit_and_beat_the_mean():
     assert ((y - TR.predict_boosting(TR.fit_boosting(x, y), x)) ** 2).sum() < 0.1 * sse_mean
 
 
+def test_trees_grow_fully_where_no_single_split_helps():
+    x = np.array([[0.0, 0.0], [0.0, 1.0], [1.0, 0.0], [1.0, 1.0]])
+    y = np.array([0.0, 1.0, 1.0, 0.0])  # exclusive or
+    assert (TR.fit_tree(x, y).predict(x) == y).all()
+    near = np.array([[1.0], [np.nextafter(1.0, 2.0)]])  # no number lies between
+    assert (TR.fit_tree(near, np.array([3.0, 4.0])).predict(near) == [3.0, 4.0]).all()
+    same = np.array([[1.0], [1.0], [2.0]])
+    assert TR.fit_tree(same, np.array([1.0, 3.0, 9.0])).predict(same).tolist() == [2.0, 2.0, 9.0]
+
+
 def test_insight_and_narrative_text(spark):
     s = spark.createDataFrame([("S", "Growth Dominant", 1234.9, 20.125, 1.005), ("S", "Defensive Play", 99.5, 1.0, 2.675)], "series_id string, behavior string, price_median double, pe_median double, dividend_yield_median double")
     got = {r["behavior"]: r["insight"] for r in B.behavior_insights(s).collect()}
