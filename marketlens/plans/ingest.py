@@ -68,11 +68,16 @@ def ingest_valuation_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_market_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Typed market rows straight from CSV export files (any Spark path or glob).
+    """Typed market rows straight from CSV export files (any Spark path or glob), one for each record with a date.
 
-    The series code is each file's base name; headers are resolved per file.
+    The series code is each file's base name; headers are resolved per file,
+    and a file without a date column fails the job.  Repeated records and dates
+    all stay: what to make of them is up to the caller.
     """
-    return market_rows_from_lines(V.read_lines(spark, paths))
+    lines, headers = V.read_lines(spark, paths)
+    # the header has no date in its date column, so it is left out with other lines that have none
+    parsed = _checked_for_date_column(V.parsed_records(lines.where("line != ''"), V.header_positions(headers)))
+    return parsed.where(F.col("obs_date").isNotNull()).select("series_id", "obs_date", *MARKET_VALUES)
 
 
 def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:

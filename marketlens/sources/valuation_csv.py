@@ -12,7 +12,7 @@ of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A comma and the field after it; commas within double quotes belong to the field.
@@ -66,20 +66,21 @@ def parse_number(cell: Column) -> Column:
     return F.when(v.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), v.cast("double"))
 
 
-def read_lines(spark, paths: str | list[str]) -> DataFrame:
-    """Raw CSV export files as ``(file_name, line_no, line)`` rows.
+def read_lines(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame, DataFrame]:
+    """The lines of CSV files as ``(file_name, line)``, and their first lines as ``(file_name, line_no, line)``.
 
-    Each export is one index's history (small), so a file is read whole as
-    one row and split into numbered lines; files are read in parallel.
-    Line ends (LF or CRLF) are removed; ``file_name`` is the file's path.
+    A large file is read by several tasks.  Its first line is the first one of
+    the part that starts at its first byte; nothing else depends on the order
+    of lines.  Lines end with LF or CRLF.  A folder is read with all below it.
     """
-    files = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value")
-    )
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    return files.select("file_name", F.posexplode(F.split(body, r"\r?\n")).alias("_pos", "line")).select(
-        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line"
-    )
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(paths)
+    # Spark gives the path with characters escaped, but a plus sign for itself
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_name")
+    line = F.regexp_replace("value", r"\r$", "").alias("line")
+    lines = text.select(path, line, F.col("_metadata.file_block_start").alias("start"))
+    first = lines.where("start = 0").withColumn("at", F.monotonically_increasing_id()).groupBy("file_name")
+    headers = first.agg(F.min_by("line", "at").alias("line")).select("file_name", F.lit(1).alias("line_no"), "line")
+    return lines.select("file_name", "line"), headers
 
 
 def header_fields(lines: DataFrame) -> DataFrame:
@@ -113,8 +114,12 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Data lines with their file's positions resolved: obs_date and the four values."""
-    positions = header_positions(lines)
-    rows = data_lines(lines).join(positions, "file_name", "left").withColumn("_f", csv_fields(F.col("line")))
+    return parsed_records(data_lines(lines), header_positions(lines))
+
+
+def parsed_records(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """``records(file_name, line)`` parsed by the columns' ``positions`` in their files."""
+    rows = records.join(positions, "file_name", "left").withColumn("_f", csv_fields(F.col("line")))
 
     def field(pos: str) -> Column:
         return F.when(

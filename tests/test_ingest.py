@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.plans import ingest
@@ -53,13 +54,50 @@ def test_read_csv_files_from_paths(spark, tmp_path):
     folder.mkdir()
     (folder / "VX7.csv").write_text("\r\n".join(MESSY) + "\r\n")
     (folder / "VX8.csv").write_text("IndexName,Price,P/E,Div Yield %\n2021-01-04,10,5,1.5\n2021-01-04,11,5,1.5\n")
-    rows = {(r["series_id"], r["obs_date"]): r["price"] for r in ingest.read_market_csv(spark, str(folder)).collect()}
-    assert rows == {
-        ("VX7", D(2020, 2, 1)): 100.0,
-        ("VX7", D(2020, 2, 3)): 101.0,
-        ("VX7", D(2020, 2, 4)): 103.0,
-        ("VX8", D(2021, 1, 4)): 11.0,  # the later line of a repeated date wins
-    }
+    rows = sorted((r["series_id"], r["obs_date"], r["price"]) for r in ingest.read_market_csv(spark, str(folder)).collect())
+    assert rows == [
+        ("VX7", D(2020, 2, 1), 100.0),
+        ("VX7", D(2020, 2, 3), 101.0),
+        ("VX7", D(2020, 2, 4), 103.0),
+        ("VX8", D(2021, 1, 4), 10.0),  # both records of the date
+        ("VX8", D(2021, 1, 4), 11.0),
+    ]
+
+
+def test_a_file_read_in_parts_gives_the_same_rows(spark, tmp_path):
+    name = "A+B 100%.csv"  # made up, to need escaping in a path
+    (tmp_path / "below").mkdir()
+    records = [f'"{1000 + i},5",{1 + i % 28:02}-03-2021,,{i}' for i in range(3000)]
+    (tmp_path / "below" / name).write_text("\n".join(["x,Date,Unnamed: 2, Price ", *records, records[0], ""]))
+    (tmp_path / "other.csv").write_text("Price,IndexName\n7,2021-03-01\n")
+    whole = ingest.read_market_csv(spark, str(tmp_path))
+    expected = sorted((r.series_id, r.obs_date, r.price) for r in whole.collect())
+    assert len(expected) == 3002 and {r[0] for r in expected} == {"A+B 100%", "other"}
+    assert ("other", D(2021, 3, 1), 7.0) in expected and ("A+B 100%", D(2021, 3, 4), 2999.0) in expected
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 5000)
+    try:
+        parts = ingest.read_market_csv(spark, str(tmp_path))
+        assert V.read_lines(spark, str(tmp_path))[0].rdd.getNumPartitions() > 10
+        assert sorted((r.series_id, r.obs_date, r.price) for r in parts.collect()) == expected
+    finally:
+        spark.conf.set(setting, before)
+
+
+def test_a_file_without_a_date_column_fails(spark, tmp_path):
+    (tmp_path / "VX9.csv").write_text("Price,P/E\n1,2\n")
+    with pytest.raises(Exception, match="no Date or IndexName column in .*VX9.csv"):
+        ingest.read_market_csv(spark, str(tmp_path)).collect()
+
+
+def test_bad_dates_are_dropped_or_fail(spark, tmp_path):
+    rows = [("landing/VX1.csv", i + 1, line) for i, line in enumerate(MESSY)]
+    table = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    table.write.parquet(str(tmp_path / "valuation_files.parquet"))
+    assert ingest.parse_obs_dates(spark, str(tmp_path)).where("obs_date IS NULL").count() == 2
+    with pytest.raises(Exception, match="unparseable date in landing/VX1.csv line 4"):
+        ingest.parse_obs_dates(spark, str(tmp_path), on_error="raise").where("line_no = 4").collect()
 
 
 def test_curated_merge_is_idempotent(spark, tmp_path):
