@@ -11,7 +11,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import groupby
 
 import ahocorasick
@@ -22,7 +22,9 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 SPACE = "▁"
+#: Most stretches of text, and pairs of pieces, that an encoder remembers; long stretches are not worth it.
 _CACHED = 600_000
+_LONGEST = 64
 _TEXTS = 512
 
 
@@ -139,11 +141,13 @@ class Pieces:
             return np.zeros(0, np.int32)
         known = self._known
         stretches = self._stretch.findall((SPACE if self._prefix else "") + text.replace(" ", SPACE))
-        if len(known) > _CACHED:
-            known.clear()
-        for stretch in set(stretches).difference(known):
-            known[stretch] = array("i", self._solve(stretch)).tobytes()
-        return np.frombuffer(b"".join([known[s] for s in stretches]), np.int32)
+        for cached in (known, self._apart):
+            if len(cached) > _CACHED:
+                cached.clear()
+        solved = {s: array("i", self._solve(s)).tobytes() for s in set(stretches).difference(known)}
+        ids = b"".join([solved.get(s) or known[s] for s in stretches])
+        known.update((s, i) for s, i in solved.items() if len(s) <= _LONGEST)
+        return np.frombuffer(ids, np.int32)
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
@@ -154,6 +158,12 @@ class Pieces:
         return self._processor.decode(np.asarray(ids).tolist())
 
 
+@cache
+def _worker_pieces(model_file: str) -> Pieces:
+    """The encoder of a Python worker: what one task has segmented, the next ones need not."""
+    return Pieces(model_file)
+
+
 def model_path(name: str = "piece_bpe_32k.model") -> str:
     """A model file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -165,12 +175,12 @@ def encode_documents(docs: DataFrame, model_file: str, decoded: str | None = Non
     Null and empty texts have an empty list.  ``decoded`` names a column for
     the text that the ids decode to.  Columns of these names are replaced.
     """
-    pieces = Pieces(model_file)
     docs = docs.drop("ids", *([decoded] if decoded else []))
     fields = [*docs.schema.fields, StructField("ids", ArrayType(IntegerType()))]
     fields += [StructField(decoded, StringType())] if decoded else []
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = _worker_pieces(model_file)
         for batch in batches:
             for i in range(0, batch.num_rows, _TEXTS):
                 part = batch.slice(i, _TEXTS)
