@@ -14,6 +14,8 @@ k-nearest-neighbour search, which runs per series with NumPy inside
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -315,13 +317,32 @@ def residual_histogram(res: DataFrame, bins: int = 30) -> DataFrame:
     return out.select(*keys, "bin", "bin_low", "bin_high", F.col("count").cast("long"))
 
 
-def residual_density(res: DataFrame, points: int = 200, bins: int = 30) -> DataFrame:
-    """Gaussian KDE of residuals on a grid over their range, scaled to histogram counts.
+def _kernel_sums(keys: list[str], points: int, groups: int = 10_000):
+    """Add the kernels of a task's residuals up at every grid point: one row of sums per group, not one per residual."""
 
-    Each residual adds its kernel to every grid point (points per row, a
-    fixed fan-out), then contributions are summed per grid point with a
-    partial aggregate.
-    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[tuple, np.ndarray] = {}
+
+        def flushed() -> pd.DataFrame:
+            return pd.DataFrame([(*k, v) for k, v in sums.items()], columns=[*keys, "sums"])
+
+        for batch in batches:
+            for key, rows in batch.groupby(keys, dropna=False):
+                lo, hi, width = rows[["_lo", "_hi", "_h"]].iloc[0]
+                x = lo + np.arange(points) * (hi - lo) / (points - 1)
+                apart = (x - rows["residual"].to_numpy()[:, None]) / width
+                sums[key] = sums.get(key, 0.0) + np.exp(-0.5 * apart**2).sum(axis=0)
+            if len(sums) > groups:
+                yield flushed()
+                sums.clear()
+        if sums:
+            yield flushed()
+
+    return run
+
+
+def residual_density(res: DataFrame, points: int = 200, bins: int = 30) -> DataFrame:
+    """Gaussian KDE of residuals on a grid over their range, scaled to histogram counts."""
     keys = ["series_id", "model"]
     stats = res.groupBy(*keys).agg(
         F.count("residual").alias("_n"),
@@ -330,23 +351,16 @@ def residual_density(res: DataFrame, points: int = 200, bins: int = 30) -> DataF
         F.stddev_samp("residual").alias("_s"),
     ).where((F.col("_n") >= 2) & (F.col("_s") > 0))
     stats = stats.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
-    joined = res.select(*keys, "residual").join(stats, keys)
-    grid = joined.withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-    x = F.col("_lo") + F.col("j") * (F.col("_hi") - F.col("_lo")) / (points - 1)
-    kern = F.exp(-F.pow(x - F.col("residual"), 2) / (2 * F.col("_h") * F.col("_h")))
-    contrib = grid.withColumns({"x": x, "_k": kern})
-    summed = contrib.groupBy(*keys, "j").agg(
-        F.first("x").alias("x"),
-        F.sum("_k").alias("_sum"),
-        F.first("_n").alias("_n"),
-        F.first("_h").alias("_h"),
-        F.first("_lo").alias("_lo"),
-        F.first("_hi").alias("_hi"),
+    rows = res.where(F.col("residual").isNotNull()).select(*keys, "residual").join(stats, keys)
+    parts = rows.select(*keys, "residual", "_lo", "_hi", "_h").mapInPandas(
+        _kernel_sums(keys, points), "series_id string, model string, sums array<double>"
     )
-    density = F.col("_sum") / (F.col("_n") * F.col("_h") * F.lit(float(np.sqrt(2 * np.pi))))
-    out = summed.withColumn("density", density)
+    summed = parts.select(*keys, F.posexplode("sums").alias("j", "_sum")).groupBy(*keys, "j").agg(F.sum("_sum").alias("_sum"))
+    out = summed.join(stats, keys)
+    x = F.col("_lo") + F.col("j") * (F.col("_hi") - F.col("_lo")) / (points - 1)
+    out = out.withColumn("density", F.col("_sum") / (F.col("_n") * F.col("_h") * F.lit(float(np.sqrt(2 * np.pi)))))
     scaled = F.col("density") * F.col("_n") * (F.col("_hi") - F.col("_lo")) / bins
-    return out.select(*keys, F.col("j").cast("int"), "x", "density", scaled.alias("scaled_count"))
+    return out.select(*keys, F.col("j").cast("int"), x.alias("x"), "density", scaled.alias("scaled_count"))
 
 
 def residual_sigma(res: DataFrame, by: list[str] | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import forecast as FC
 from marketlens.operators import models as M
 from marketlens.operators import trees as TR
+from marketlens.operators.neighbours import nearest_target_mean
 from marketlens.operators.regressors import predictions
 from marketlens.sources.storage import checkpointed
 from marketlens.sources.tables import load_market
@@ -414,9 +415,8 @@ def pooled_valuation_model_comparison(
     The depths bound the single tree and the forest; MLlib allows depths up to
     30, at a far longer run.  The bins are the split points tried per feature:
     128 for the tree and for boosting, 64 for the forest.
-    Features are standardized with pooled training statistics.  KNN is left
-    out: pooled exact neighbours would compare every pair of rows across the
-    panel.
+    Features are standardized with pooled training statistics.  The nearest
+    neighbours of a row come from all series and are exact.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
@@ -436,7 +436,7 @@ def pooled_valuation_model_comparison(
         }
     )
     data = VectorAssembler(inputCols=Z_VALUATION, outputCol="features").transform(scaled).select(
-        "series_id", "obs_date", "is_test", "features", F.col("target").alias("label")
+        "series_id", "obs_date", "is_test", "features", *Z_VALUATION, F.col("target").alias("label")
     )
     data = checkpointed(data)
     train = data.where(~F.col("is_test"))
@@ -447,12 +447,13 @@ def pooled_valuation_model_comparison(
         "random_forest": RandomForestRegressor(numTrees=100, maxDepth=forest_depth, featureSubsetStrategy="all", maxBins=forest_bins, seed=42),
         "gradient_boosting": GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.1, maxBins=boosting_bins, seed=42),
     }
-    preds = None
+    near = nearest_target_mean(train.withColumn("target", F.col("label")), test, Z_VALUATION)
+    preds = near.select("series_id", F.lit("knn").alias("model"), F.col("label").alias("actual"), "predicted")
     for name, est in estimators.items():
         p = est.fit(train).transform(test).select(
             "series_id", F.lit(name).alias("model"), F.col("label").alias("actual"), F.col("prediction").alias("predicted")
         )
-        preds = p if preds is None else preds.unionByName(p)
+        preds = preds.unionByName(p)
     per_series = M.regression_metrics(preds)
     overall = M.regression_metrics(preds.withColumn("series_id", F.lit("*")))
     out = per_series.unionByName(overall)

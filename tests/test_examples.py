@@ -248,6 +248,22 @@ def test_exact_median_with_a_hot_key(spark):
     assert got["b"] == 2.5 and got["d"] == 2.0 and "c" not in got
 
 
+@pytest.mark.parametrize("most", [0, 3, 500])
+def test_exact_median_by_narrowing(spark, most):
+    rng = np.random.default_rng(6)
+    groups = {
+        "skewed": np.exp(rng.normal(size=4001) * 9),
+        "even": rng.normal(size=3000),
+        "two clusters": np.r_[rng.normal(size=1000) * 1e-9, 1 + rng.normal(size=1000) * 1e-9],
+        "ties": np.repeat([1.0, 2.0, 3.0], [900, 1200, 900]),
+        "huge": np.array([-1.7e308, -5.0, 4.0, 1.7e308] * 50),
+        "one": np.array([7.0]),
+    }
+    rows = [(k, float(v)) for k, values in groups.items() for v in rng.permutation(values)]
+    found = exact_median(spark.createDataFrame(rows, "k string, v double"), ["k"], "v", most=most).collect()
+    assert {r["k"]: r["median"] for r in found} == {k: np.median(v) for k, v in groups.items()}
+
+
 def test_drift_and_noise_scenarios(spark):
     last = spark.createDataFrame([("S", D(2020, 1, 1), 20.0, 1.5, 3.0)], "series_id string, obs_date date, pe double, dividend_yield double, pb double")
     step6 = FC.drift_scenario(last, 7).where("step = 6").first()
