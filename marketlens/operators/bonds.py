@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.text import grouped, rupees
 from marketlens.sources.bond_tickets import FREQUENCIES
+from marketlens.sources.storage import checkpointed
 
 # Bracket of nominal annual yields (as fractions) searched by the solver.
 YIELD_LO, YIELD_HI = -0.99, 10.0
@@ -311,9 +312,11 @@ def book_rate_risk(yields: DataFrame, as_of: date, shifts: Sequence[int] = RATE_
     be positive at the lowest shift are left out of every row.
     """
     day, f = F.lit(as_of), F.col("freq_per_year").cast("double")
-    held = yields.where(F.col("ytm_pct").isNotNull() & (F.col("settlement_date") <= day) & (day < F.col("maturity_date")))
-    held = held.where(1 + (F.col("ytm_pct") + min(shifts)) / (100 * f) > 0)
-    held = held.withColumn("left", F.col("n_flows") - payments_made(day))
+    held = yields.where((F.col("settlement_date") <= day) & (day < F.col("maturity_date")))
+    terms = ["book", "face_value", "freq_per_year", "coupon_amount", "final_cashflow", "ytm_pct"]
+    # Kept, so that the yield is solved once and not in every expression that names it.
+    held = checkpointed(held.select(*terms, (F.col("n_flows") - payments_made(day)).alias("left")))
+    held = held.where(F.col("ytm_pct").isNotNull() & (1 + (F.col("ytm_pct") + min(shifts)) / (100 * f) > 0))
 
     def worth(shift: int) -> Column:
         rate = (F.col("ytm_pct") + shift) / 100
