@@ -167,10 +167,16 @@ def stored_index_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- return exports ----------------------------------------------------------
 
 
-def _ranked_with_file(spark: SparkSession, data_dir: str) -> DataFrame:
+EXPORTED = ["series_id", "event", "behavior", "obs_date", "price", "current_price", "days", "return_pct", "cagr_pct", "rank"]
+
+
+def _ranked_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked return entries with the name of their export, kept in a table that is partitioned by it."""
     ranked = market.behavior_return_explorer(spark, data_dir)
     name = F.concat(F.regexp_replace(F.concat_ws("_", "behavior", "event"), " ", "_"), F.lit("_ReturnAnalysis.csv"))
-    return ranked.withColumn("file_name", name)
+    path = new_folder(spark, "return-entries")
+    ranked.withColumn("file_name", name).hint("rebalance", "file_name").write.partitionBy("file_name").parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_return_files(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -180,21 +186,17 @@ def write_return_files(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     Rows are range-partitioned by (series, rank), so a large export is written
     by many tasks and its parts sort in rank order.  Re-running replaces it.
     """
-    ranked = checkpointed(_ranked_with_file(spark, data_dir))
-    cols = ["series_id", "event", "behavior", "obs_date", "price", "current_price", "days", "return_pct", "cagr_pct", "rank"]
-    written = None
-    # one per behavior label and event
-    for file_name, behavior, event in sorted(ranked.select("file_name", "behavior", "event").distinct().collect()):
-        path = f"{out_dir.rstrip('/')}/{file_name}"
-        rows = ranked.where(F.col("file_name") == file_name).select(*cols)
+    return _write_exports(_ranked_by_file(spark, data_dir), out_dir)
+
+
+def _write_exports(ranked: DataFrame, out_dir: str) -> DataFrame:
+    files = ranked.groupBy("file_name", "behavior", "event").agg(F.count(F.lit(1)).alias("n_rows"))
+    files = checkpointed(files)  # one for each behavior label and event
+    for file_name in sorted(row.file_name for row in files.collect()):
+        rows = ranked.where(F.col("file_name") == file_name).select(*EXPORTED)  # reads this export's rows only
         ordered = rows.repartitionByRange("series_id", "rank").sortWithinPartitions("series_id", "rank")
-        ordered.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
-        count = spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("n_rows"))
-        listed = count.select(*[F.lit(v).alias(c) for c, v in (("file_name", file_name), ("behavior", behavior), ("event", event))], "n_rows")
-        written = listed if written is None else written.unionAll(listed)
-    if written is None:
-        return ranked.groupBy("file_name", "behavior", "event").agg(F.count(F.lit(1)).alias("n_rows"))
-    return checkpointed(written)  # counted now, so that a later run may replace the files
+        ordered.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(f"{out_dir.rstrip('/')}/{file_name}")
+    return files
 
 
 def export_return_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,6 +204,14 @@ def export_return_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_return_files(spark, data_dir, new_folder(spark, "return-files"))
 
 
+def stored_return_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the exports and the KPIs of all entries to a new folder beside the checkpoints; return the entries."""
+    folder, ranked = new_folder(spark, "return-explorer"), _ranked_by_file(spark, data_dir)
+    _write_exports(ranked, f"{folder}/exports")
+    R.return_narratives(R.return_kpis(ranked)).write.parquet(f"{folder}/kpis")
+    return ranked.select(*EXPORTED)
+
+
 def return_entry_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI row and sentence per (series, behavior, event) of the ranked entries."""
     entries = market.behavior_return_explorer(spark, data_dir)

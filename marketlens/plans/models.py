@@ -342,15 +342,21 @@ def _technical_scored(market: DataFrame, scenario_of=None) -> DataFrame:
     return _scored(rows, M.TECHNICAL_FEATURES, TECHNICAL_MODELS, scenario_of and scenario_of(FC.latest_rows(rows)))
 
 
-def forecast_valuation(market: DataFrame, horizon: int = 7) -> DataFrame:
-    """Drift-scenario forecasts with bands for every series of ``market`` rows."""
+def valuation_models(market: DataFrame, horizon: int = 7) -> tuple[DataFrame, DataFrame]:
+    """Comparison and forecasts of the valuation models for every series of ``market`` rows, from one fit."""
     rows = M.require_min_rows(M.valuation_features(market), M.MIN_VALUATION_ROWS)
     scenario = FC.drift_scenario(FC.latest_rows(rows), horizon)
-    out = _forecast(_scored(rows, M.VALUATION_FEATURES, VALUATION_MODELS, scenario), log_space=False)
-    scen = scenario.select("series_id", "step", "date", *M.VALUATION_FEATURES)
-    return out.join(scen, ["series_id", "step"]).select(
+    scored = _scored(rows, M.VALUATION_FEATURES, VALUATION_MODELS, scenario)
+    ahead = scenario.select("series_id", "step", "date", *M.VALUATION_FEATURES)
+    forecasts = _forecast(scored, log_space=False).join(ahead, ["series_id", "step"]).select(
         "series_id", "model", "step", "date", *M.VALUATION_FEATURES, "predicted", "lower", "upper", "sigma"
     )
+    return _comparison(scored, F.col("actual"), F.col("predicted")), forecasts
+
+
+def forecast_valuation(market: DataFrame, horizon: int = 7) -> DataFrame:
+    """Drift-scenario forecasts with bands for every series of ``market`` rows."""
+    return valuation_models(market, horizon)[1]
 
 
 def _noisy(horizon: int, seed: int):
