@@ -16,6 +16,7 @@ from marketlens.operators import behavior as B
 from marketlens.operators import events as E
 from marketlens.operators import returns as R
 from marketlens.operators import timeseries as T
+from marketlens.operators.impacts import event_impacts
 from marketlens.operators.quantiles import exact_median
 from marketlens.sources.storage import checkpointed
 from marketlens.sources.tables import (
@@ -297,3 +298,8 @@ def panel_behavior_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.join(med, keys, "left").select(
         "event", "behavior", "n_entries", "n_series", "median_cagr_pct", "mean_return_pct", "positive_share"
     )
+
+
+def event_impact_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How hard each event of every calendar hit each series, and how long its price took to come back."""
+    return event_impacts(load_market(spark, data_dir, values=["price"]), load_event_windows(spark, data_dir))

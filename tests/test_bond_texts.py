@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import bonds as Y
-from marketlens.operators import returns as R
 
 
 def test_purchase_classes_and_sentences(spark):
