@@ -9,6 +9,8 @@ satisfies, and the top-k filters run as ``WindowGroupLimit``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,3 +120,34 @@ def return_narratives(kpis: DataFrame) -> DataFrame:
     )
     ok = F.col("max_cagr_pct").isNotNull() & F.col("avg_days").isNotNull()
     return kpis.withColumn("narrative", F.when(ok, text))
+
+
+def forward_returns(tagged: DataFrame, years: Sequence[int] = (1, 3, 5)) -> DataFrame:
+    """What each day's price had become after some ``years``: ``(series_id, zone, horizon_years, cagr_pct, lost)``.
+
+    ``tagged(series_id, obs_date, price, pe, dividend_yield, zone)`` holds market
+    rows; those with a price above 0 and both ratios are start days, outside all
+    zones under '-'.  The end is the first price above 0 at least 365 days a year
+    later; start days without one are left out.  Ends are found in one backward
+    pass over a series, in which each start day waits at the day it asks about.
+    """
+    priced = tagged.where(F.col("price") > 0)
+    row = F.struct("obs_date", "price")
+    rows = priced.select("series_id", F.col("obs_date").alias("day"), row.alias("end"), F.lit(None).cast("int").alias("horizon_years"), row.alias("start"), "zone")
+    starts = priced.where(F.col("pe").isNotNull() & F.col("dividend_yield").isNotNull())
+    starts = starts.withColumn("horizon_years", F.explode(F.array(*map(F.lit, years))))
+    waiting = starts.select(
+        "series_id",
+        F.date_add("obs_date", F.col("horizon_years") * 365).alias("day"),
+        F.lit(None).cast(rows.schema["end"].dataType).alias("end"),
+        "horizon_years",
+        row.alias("start"),
+        F.coalesce("zone", F.lit(NO_EVENT)).alias("zone"),
+    )
+    backward = Window.partitionBy("series_id").orderBy(F.desc("day"), F.asc_nulls_first("horizon_years"))
+    end = F.last("end", ignorenulls=True).over(backward.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    met = rows.unionAll(waiting).withColumn("end", end).where(F.col("horizon_years").isNotNull() & F.col("end").isNotNull())
+    days = F.datediff("end.obs_date", "start.obs_date")
+    growth = F.pow(F.col("end.price") / F.col("start.price"), 365.0 / days)
+    lost = F.col("end.price") < F.col("start.price")
+    return met.select("series_id", "zone", "horizon_years", ((growth - 1) * 100).alias("cagr_pct"), lost.alias("lost"))

@@ -303,3 +303,19 @@ def panel_behavior_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_impact_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How hard each event of every calendar hit each series, and how long its price took to come back."""
     return event_impacts(load_market(spark, data_dir, values=["price"]), load_event_windows(spark, data_dir))
+
+
+def zone_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What indexes returned over one, three and five years after days in each valuation zone, '*' being all days."""
+    tagged = B.tag_valuation_zones(load_market(spark, data_dir, values=LABEL_VALUES), load_zones(spark, data_dir))
+    found = R.forward_returns(tagged)
+    found = checkpointed(found.withColumn("zone", F.explode(F.array("zone", F.lit("*")))))
+    keys = ["zone", "horizon_years"]
+    stats = found.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.count_distinct("series_id").alias("n_series"),
+        F.avg("cagr_pct").alias("mean_cagr_pct"),
+        F.avg(F.col("lost").cast("double")).alias("loss_share"),
+    )
+    medians = exact_median(found, keys, "cagr_pct", out="median_cagr_pct")
+    return stats.join(medians, keys).select(*keys, "n_days", "n_series", "median_cagr_pct", "mean_cagr_pct", "loss_share")
