@@ -14,7 +14,7 @@ from marketlens.llm.mixing import words_taken
 from marketlens.llm.neighbours import nearest_neighbours
 from marketlens.llm.quality import quality_score, train_quality_model
 from marketlens.llm.repeats import repeated_passages
-from marketlens.llm.scoring import score_texts, train_automaton
+from marketlens.llm.scoring import score_texts
 from marketlens.llm.sentencepiece import encode_documents, model_path
 from marketlens.llm.simhash import near_duplicates
 from marketlens.llm.tokenfiles import read_token_files, write_token_files
@@ -41,11 +41,8 @@ def pieces_and_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under a language model of four fifths of them."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", _held_out(5).alias("held_out"))
-    model, weights = train_automaton(docs.filter("not held_out"))
-    scored = score_texts(docs, model, weights).withColumn("held_out", _held_out(5))
-    tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", tokens, "base_score", "score")
+    scored = score_texts(read_table(spark, data_dir, "documents"), ~_held_out(5)).withColumn("held_out", _held_out(5))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

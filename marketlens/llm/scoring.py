@@ -1,245 +1,254 @@
-"""Scoring texts with an n-gram language model learned from a corpus.
-
-The model is a weighted backoff automaton.  Its states are the n-grams of the
-corpus; an arc reads a word at its smoothed probability, and a failure arc
-leads to the state without its oldest word, at a backoff weight.
-
-The score of a text is a sum over its n-grams of all orders.  A word adds its own
-log probability; a longer n-gram adds what its arc gives beyond failing there and
-reading the word in the shorter state; each of them adds its failure weight for the
-word that follows.  So every n-gram is looked up on its own, by a hash.
-The weights of all n-grams are a table that grows with the corpus and is joined to
-the texts; the frequent ones are also held in memory, which changes no score.
+"""Scoring texts with a trigram language model learned from a corpus.
+
+The model is a weighted backoff automaton.  Its state is the last two words read.
+An arc reads a word that the corpus has after them; where it has none, a failure
+arc leads to the state of the last word alone, and from there to single words.
+A state's arcs are smoothed towards the shorter state by a Dirichlet prior, so its
+failure weight is the prior's share, and all that can follow a state sums to one.
+
+The automaton grows with the corpus, so no machine holds it.  One pass from left
+to right carries the state through each text and sends every step to the part of
+the automaton that knows its last word.  All arcs that the step may take or fail
+to lie there, in a part of bounded size: they are counted from the steps of the
+learned texts, and then weigh those of all texts.  A word with too many steps for
+one part is spread over a grid, by the words before and after it; its pairs
+are counted across the cells.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.text import Vocabulary
-from marketlens.sources.storage import checkpointed, new_folder
+from marketlens.sources.storage import new_folder
 
-#: Least shares of the corpus of a word and of a longer n-gram whose weights are also in memory.
+#: Words with at least this share of all tokens have their counts in memory; others get them by a join.
 WORD_SHARE = 1e-6
-NGRAM_SHARE = 1e-6
-DISCOUNT = 0.75
-_END = xxhash.xxh64_intdigest(b"\n")  # no word holds a line end
-_TEXTS = 2048
+#: Steps in one part of the automaton.
+PART_STEPS = 2_000_000
+#: Weight of the shorter state, in tokens, in the states of one and of two words.
+PRIORS = (20.0, 5.0)
+_SLICE_BYTES = 16 << 20
+_START, _END = (np.uint64(xxhash.xxh64_intdigest(w)).view(np.int64) for w in (b"\r", b"\n"))  # no word holds a line end
+_STEPS = "part long, n_words int, n_docs int, steps binary, asked array<long>, learned array<long>"
+_SCORES = "doc long, copies long, n_tokens long, n_known long, base double, score double"
 
 
-def _hashes(words: list[bytes]) -> np.ndarray:
-    return np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64).view(np.int64)
-
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows in runs of about ``_SLICE_BYTES`` of text, or one longer text."""
+    for batch in batches:
+        place = batch["text"].str.len().fillna(0).cumsum() // _SLICE_BYTES
+        for _, rows in batch.groupby(place.to_numpy(), sort=False):
+            yield rows
 
-def _tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the distinct tokens, and per token its number among them, its text and its place there.
 
-    Each text ends in one end token.
-    """
+def _tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the distinct tokens, the number of each token among them, and tokens per text; each text ends in an end token."""
     found = Vocabulary(texts)
-    hashes = np.append(_hashes(found.words), np.uint64(_END).view(np.int64))
-    ends = np.cumsum(found.lengths)
-    codes = np.insert(found.codes, ends, len(found.words))
-    lengths = found.lengths + 1
-    row = np.repeat(np.arange(len(lengths)), lengths)
-    return hashes, codes, row, np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-
-
-def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for i in range(0, len(batch), _TEXTS):
-            yield batch.iloc[i : i + _TEXTS]
+    hashes = np.array([xxhash.xxh64_intdigest(w) for w in found.words], np.uint64).view(np.int64)
+    return np.append(hashes, _END), np.insert(found.codes, np.cumsum(found.lengths), len(hashes)), found.lengths + 1
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in _slices(batches):
-        hashes, codes, _, _ = _tokens(batch["text"])
+    for rows in _slices(batches):
+        hashes, codes, _ = _tokens(rows["text"])
         yield pd.DataFrame({"word": hashes, "n": np.bincount(codes, minlength=len(hashes))})
 
 
-def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Places of the keys in a sorted table, -1 for those that it lacks."""
-    if not len(table):
-        return np.full(len(keys), -1)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return np.where(table[at] == keys, at, -1)
+class _Counts(NamedTuple):
+    """Numbers by sorted key."""
 
+    keys: np.ndarray
+    values: np.ndarray
 
-def _turn(order: int) -> int:
-    """Bits by which the hash of a context is rotated, another number for each order."""
-    return 13 * order % 64
+    @classmethod
+    def of(cls, keys: np.ndarray, values: np.ndarray) -> _Counts:
+        order = np.argsort(keys)
+        return cls(keys[order], values[order])
 
+    def get(self, keys: np.ndarray, default: np.ndarray | int) -> np.ndarray:
+        if not len(self.keys):
+            return np.full(len(keys), default) if np.isscalar(default) else default
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.values[at], default)
 
-def _gram(context: np.ndarray, suffix: np.ndarray, order: int) -> np.ndarray:
-    """Hashes of n-grams from those of their first and of their last n - 1 words."""
-    bits, turn = context.view(np.uint64), np.uint64(_turn(order))
-    return ((bits << turn) | (bits >> (np.uint64(64) - turn))).view(np.int64) ^ suffix
 
+class _Corpus(NamedTuple):
+    """What every task knows of the learned texts: totals, and counts of frequent words."""
 
-def _gram_column(order: int) -> Column:
-    """``_gram`` of the columns ``context`` and ``suffix``."""
-    turn = _turn(order)
-    return F.shiftleft("context", turn).bitwiseOR(F.shiftrightunsigned("context", 64 - turn)).bitwiseXOR(F.col("suffix"))
+    tokens: int
+    types: int
+    words: _Counts
+    #: Into how many rows and columns the steps of a very frequent word are dealt.
+    grids: _Counts
+    parts: int
 
 
-def _grams(tokens: np.ndarray, place: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each n from 2 to ``order``: n, the tokens that end an n-gram, and hashes of its context, its suffix and itself."""
-    shorter = tokens
-    for n in range(2, order + 1):
-        at = np.flatnonzero(place >= n - 1)
-        context, suffix = shorter[at - 1], shorter[at]
-        gram = _gram(context, suffix, n)
-        yield n, at, context, suffix, gram
-        shorter = np.zeros_like(tokens)
-        shorter[at] = gram
+def _pair(first: np.ndarray, second: np.ndarray, side: int) -> np.ndarray:
+    """Keys of word pairs; ``side`` tells which of the two is the very frequent word."""
+    a, b = first.view(np.uint64), second.view(np.uint64)
+    mixed = (a ^ (a >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + b
+    return ((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) + np.uint64(side)).view(np.int64)
 
 
-class BackoffAutomaton:
-    """The part of the automaton that is in memory: words and longer n-grams by sorted hashes.
+def _packed(*columns: np.ndarray) -> bytes:
+    """32-bit numbers, compressed by byte position."""
+    return b"".join(np.ascontiguousarray(c.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes() for c in columns)
 
-    ``backoff[n]`` holds the failure weights of the n-grams, and ``beyond[n]``
-    what their arcs give beyond failure and the shorter n-gram.
-    """
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, tokens: int, types: int, order: int):
-        by_hash = np.argsort(words)
-        self.words, self.counts = words[by_hash], counts[by_hash]
-        self.tokens, self.types, self.order = tokens, types, order
-        self.context = np.arange(len(self.words))
-        self.log_p = {1: self.unigram(self.counts)}
-        self.grams, self.beyond = {1: self.words}, {1: np.zeros(len(self.words))}
-        self.backoff = {1: np.zeros(len(self.words))}
-        self._counts = {1: self.counts}
-
-    def unigram(self, counts: np.ndarray | float) -> np.ndarray:
-        return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.types + 1)))
-
-    def add_order(self, n: int, grams: np.ndarray, beyond: np.ndarray) -> None:
-        by_hash = np.argsort(grams)
-        self.grams[n], self.beyond[n], self.backoff[n] = grams[by_hash], beyond[by_hash], np.zeros(len(grams))
-
-    def add_backoff(self, n: int, grams: np.ndarray, backoff: np.ndarray) -> None:
-        at = _find(self.grams[n], grams)
-        self.backoff[n][at[at >= 0]] = backoff[at >= 0]
-
-    def read(self, tokens: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-        """Log probability of each token beyond its unigram one, as far as memory has it.
-
-        Also returns the places and hashes of the n-grams to look up in the table.
-        """
-        gain, missing = np.zeros(len(tokens)), []
-        ends = np.arange(len(tokens)), tokens
-        for n, at, gram in [(1, *ends), *((n, at, gram) for n, at, _, _, gram in _grams(tokens, place, self.order))]:
-            found = _find(self.grams[n], gram)
-            known, found = found >= 0, found[found >= 0]
-            gain[at[known]] += self.beyond[n][found]
-            after = at[known] + 1
-            followed = after < len(tokens)
-            followed[followed] = place[after[followed]] > 0
-            gain[after[followed]] += self.backoff[n][found[followed]]
-            missing.append((at[~known], gram[~known]))
-        return gain, missing
-
-    def gains(self, ids: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """``read`` for tokens given as numbers of words in memory."""
-        return self.read(self.words[ids], place)[0]
-
-
-def _stored(df: DataFrame) -> DataFrame:
-    """``df`` written to a table in the shared folder, where it takes less room than a checkpoint."""
-    path = new_folder(df.sparkSession, "ngrams")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def train_automaton(docs: DataFrame, order: int = 3) -> tuple[BackoffAutomaton, DataFrame]:
-    """Learn from every row of ``docs(text)``; also returns the weights of all n-grams by hash.
-
-    Weights: ``(gram, known, base, gain)``, to be summed where a hash repeats;
-    ``base`` is what the count of a word adds to the log probability of an unseen one.
+def _walk(batches: Iterator[pd.DataFrame], corpus: _Corpus) -> Iterator[pd.DataFrame]:
+    """Carry the state through each text and send its steps to the parts of the automaton.
+
+    A row holds the steps of a slice of texts in one part.  ``asked`` are keys of counts that
+    the part cannot take from its own steps, ``learned`` what these steps add to them.
     """
-    texts = docs.select("text")
-    counted = texts.mapInPandas(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counts = checkpointed(counted)
-    tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = counts.filter(F.col("n") >= WORD_SHARE * tokens).toPandas()  # at most 1 / WORD_SHARE rows
-    model = BackoffAutomaton(frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64), tokens, types, order)
-
-    def count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _slices(batches):
-            hashes, codes, _, place = _tokens(batch["text"])
-            for n, _, context, suffix, gram in _grams(hashes[codes], place, order):
-                _, first, count = np.unique(gram, return_index=True, return_counts=True)
-                yield pd.DataFrame({"order": n, "context": context[first], "suffix": suffix[first], "n": count})
-
-    grams = texts.mapInPandas(count_grams, "order int, context long, suffix long, n long")
-    grams = _stored(grams.groupBy("order", "context", "suffix").agg(F.sum("n").alias("n")))
-
-    p = (F.col("n") + 0.5) / (tokens + 0.5 * (types + 1))
-    shorter = counts.select(F.col("word").alias("suffix"), p.alias("lower"))
-    nothing = F.lit(0.0)
-    weights = counts.select(F.col("word").alias("gram"), F.lit(1).alias("known"), (F.log10(p) - float(model.unigram(0))).alias("base"), nothing.alias("gain"))
-    for n in range(2, order + 1):
-        # absolute discounting: what is taken from the seen words of a state goes to its failure arc
-        arcs = _stored(grams.filter(F.col("order") == n).drop("order").join(shorter, "suffix"))
-        states = arcs.groupBy("context").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("arcs"), F.sum("lower").alias("lower"))
-        left = DISCOUNT * F.col("arcs") / F.col("total")
-        backoff = F.log10(F.greatest(left, F.lit(1e-9)) / F.greatest(1 - F.col("lower"), F.lit(1e-9)))
-        states = _stored(states.select("context", "total", backoff.alias("backoff")))
-        log_p = F.log10((F.col("n") - DISCOUNT) / F.col("total"))
-        read = arcs.join(states, "context").select(
-            _gram_column(n).alias("gram"), "n", log_p.alias("log_p"), (log_p - F.col("backoff") - F.log10("lower")).alias("beyond")
-        )
-        read = _stored(read)
-        shorter = read.select(F.col("gram").alias("suffix"), F.pow(F.lit(10.0), "log_p").alias("lower"))
-        for table, gram, gain in ((read, "gram", "beyond"), (states, "context", "backoff")):
-            weights = weights.unionAll(table.select(gram, F.lit(0), nothing, gain))
-
-        # at most 1 / NGRAM_SHARE n-grams, and as many states as there are shorter ones in memory
-        kept = read.filter(F.col("n") >= NGRAM_SHARE * tokens).select("gram", "beyond").toPandas()
-        model.add_order(n, kept["gram"].to_numpy(np.int64), kept["beyond"].to_numpy(float))
-        share = WORD_SHARE if n == 2 else NGRAM_SHARE
-        kept = states.filter(F.col("total") >= share * tokens).select("context", "backoff").toPandas()
-        model.add_backoff(n - 1, kept["context"].to_numpy(np.int64), kept["backoff"].to_numpy(float))
-    return model, weights
-
-
-def score_texts(docs: DataFrame, model: BackoffAutomaton, weights: DataFrame) -> DataFrame:
-    """``(doc_id, n_tokens, n_known, base_score, score)`` for every row of ``docs(doc_id, text)``.
-
-    ``base_score`` is the log10 probability of the text by single words,
-    ``score`` that by the automaton; ``n_known`` counts the tokens that the
-    corpus has.  Null and empty texts are one end token.
+    compress = zstandard.ZstdCompressor(level=3).compress
+    for rows in _slices(batches):
+        hashes, word, lengths = _tokens(rows["text"])
+        hashes = np.append(hashes, _START)
+        doc = np.repeat(np.arange(len(rows)), lengths)
+        starts = np.cumsum(lengths) - lengths
+        last = np.roll(word, 1)
+        last[starts] = len(hashes) - 1
+        before = np.roll(last, 1)
+        before[starts] = len(hashes) - 1
+
+        grid = corpus.grids.get(hashes, 1)
+        deal = hashes.view(np.uint64) >> np.uint64(7)
+        side = grid[last].astype(np.uint64)
+        cell = (deal[before] % side) * side + deal[word] % side
+        spread = (hashes.view(np.uint64)[last] + cell * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
+        part = ((spread >> np.uint64(20)) % np.uint64(corpus.parts)).astype(np.int64)
+        order = np.lexsort((word, last, part))
+        doc, word, last, before, part = (x[order] for x in (doc, word, last, before, part))
+        rare = corpus.words.get(hashes, 0) == 0
+        rare[-1] = False
+        doc_key, learns = rows["doc"].to_numpy(np.int64), rows["learns"].to_numpy(bool)
+
+        found = []
+        cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            own, codes = np.unique(np.concatenate([before[a:b], last[a:b], word[a:b]]), return_inverse=True)
+            docs, doc_code = np.unique(doc[a:b], return_inverse=True)
+            size = b - a
+            data = [hashes[own].tobytes(), doc_key[docs].tobytes(), learns[docs].tobytes()]
+            steps = compress(b"".join([*data, _packed(codes[:size], codes[size : 2 * size], codes[2 * size :], doc_code)]))
+            asked = hashes[own[rare[own]]]
+            added = np.zeros(len(asked), np.int64)
+            hot = np.flatnonzero(grid[last[a:b]] > 1) + a
+            if len(hot):
+                u, v, w = (hashes[x[hot]] for x in (before, last, word))
+                keys, at = np.unique(np.concatenate([_pair(u, v, 1), _pair(v, w, 0)]), return_inverse=True)
+                added = np.append(added, np.bincount(at, np.tile(learns[doc[hot]], 2)).astype(np.int64))
+                asked = np.append(asked, keys)
+            found.append((part[a], len(own), len(docs), steps, asked, added))
+        yield pd.DataFrame(found, columns=["part", "n_words", "n_docs", "steps", "asked", "learned"])
+
+
+def _unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    """The words and texts of a part, which of the texts are learned, and per step the numbers of its three words and its text."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    words, docs, learns, steps = [], [], [], []
+    n_words = n_docs = 0
+    for row in rows.itertuples():
+        data = np.frombuffer(decompress(row.steps), np.uint8)
+        own, doc, learn, rest = np.split(data, np.cumsum([8 * row.n_words, 8 * row.n_docs, row.n_docs]))
+        codes = np.ascontiguousarray(rest.reshape(4, 4, -1).transpose(0, 2, 1)).view("<u4")[:, :, 0].astype(np.int64)
+        words.append(np.frombuffer(own.tobytes(), np.int64))
+        docs.append(np.frombuffer(doc.tobytes(), np.int64))
+        learns.append(learn.astype(bool))
+        steps.append(codes + np.array([[n_words], [n_words], [n_words], [n_docs]]))
+        n_words, n_docs = n_words + row.n_words, n_docs + row.n_docs
+    distinct, number = np.unique(np.concatenate(words), return_inverse=True)
+    before, last, word, doc = np.concatenate(steps, axis=1)
+    return distinct, np.concatenate(docs), np.concatenate(learns), number[before], number[last], number[word], doc
+
+
+def _weigh(rows: pd.DataFrame, facts: pd.DataFrame, corpus: _Corpus) -> pd.DataFrame:
+    """Count the arcs of one part, and sum for each text the log weights of its steps there."""
+    if rows.empty:
+        return pd.DataFrame({c.split()[0]: [] for c in _SCORES.split(", ")})
+    words, docs, learns, before, last, word, doc = _unpacked(rows)
+    known = _Counts.of(facts["key"].to_numpy(np.int64), facts["n"].to_numpy(np.int64))
+    count = corpus.words.get(words, known.get(words, 0))
+    learned = learns[doc].astype(float)
+    spread = corpus.grids.get(words, 1) > 1
+
+    def arcs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Number of each step's pair, the pairs, and how often learned texts have them."""
+        number, pairs = pd.factorize(first * len(words) + second)
+        return number, pairs, np.bincount(number, learned, len(pairs))
+
+    context, pairs, n_context = arcs(before, last)
+    first, second = pairs // len(words), pairs % len(words)
+    n_context = np.where(spread[second], known.get(_pair(words[first], words[second], 1), 0), n_context)
+    short, pairs, n_short = arcs(last, word)
+    first, second = pairs // len(words), pairs % len(words)
+    n_short = np.where(spread[first], known.get(_pair(words[first], words[second], 0), 0), n_short)
+    n_last = np.where(spread, count, np.bincount(last, learned, len(words)))
+
+    single = (count + 0.5) / (corpus.tokens + 0.5 * (corpus.types + 1))
+    after_one = (n_short + PRIORS[0] * single[second]) / (n_last[first] + PRIORS[0])
+    long, pairs, n_long = arcs(context, word)
+    _, example = np.unique(long, return_index=True)
+    after_two = (n_long + PRIORS[1] * after_one[short[example]]) / (n_context[context[example]] + PRIORS[1])
+
+    total = partial(np.bincount, doc, minlength=len(docs))
+    sums = {"copies": total(words[word] == _END), "n_tokens": total(), "n_known": total(count[word] > 0)}
+    sums |= {"base": total(np.log10(single)[word]), "score": total(np.log10(after_two)[long])}
+    return pd.DataFrame({"doc": docs} | sums).astype({"copies": "int64", "n_known": "int64"})
+
+
+def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
+    """``(doc_id, n_tokens, n_known, train_tokens, base_score, score)`` for every row of ``docs(doc_id, text)``.
+
+    The model learns from the rows where ``learns`` holds.  ``base_score`` is the log10 probability
+    of the text by single words, ``score`` that by the automaton; ``n_known`` counts the tokens that
+    learned texts have.  Null and empty texts are one end token.  Repeated rows stay, with equal scores.
     """
+    spark = docs.sparkSession
+    texts = docs.select("doc_id", "text", F.coalesce(learns, F.lit(False)).alias("learns"), F.xxhash64("doc_id", "text").alias("doc"))
+    folder = new_folder(spark, "ngrams")
+    counted = texts.filter("learns").select("text").mapInPandas(_count_words, "word long, n long")
+    counted.groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words")
+    counts = spark.read.parquet(f"{folder}/words")
+    tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
 
-    def traverse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _slices(batches):
-            hashes, codes, row, place = _tokens(batch["text"])
-            doc_id, size = batch["doc_id"].to_numpy(), len(batch)
-            at = _find(model.words, hashes)
-            count = np.where(at >= 0, model.counts[at] if len(model.counts) else 0, 0)
-            gain, missing = model.read(hashes[codes], place)
-            yield pd.DataFrame(
-                {"doc_id": doc_id, "gram": _hashes([b" %d" % i for i in doc_id]), "n_tokens": np.bincount(row, minlength=size)}
-                | {"n_known": np.bincount(row[at[codes] >= 0], minlength=size), "base": np.bincount(row, model.unigram(count)[codes], size)}
-                | {"gain": np.bincount(row, gain, size)}
-            )
-            for ends, gram in missing:
-                yield pd.DataFrame({"doc_id": doc_id[row[ends]], "gram": gram, "n_tokens": 0, "n_known": 0, "base": 0.0, "gain": 0.0})
-
-    schema = "doc_id long, gram long, n_tokens int, n_known int, base double, gain double"
-    parts = docs.select("doc_id", "text").mapInPandas(traverse, schema)
-    table = weights.toDF("gram", "more_known", "more_base", "more_gain")
-    # a row of a text's own sums matches no n-gram; a looked-up one has no sums, so it may match twice
-    found = parts.join(table, "gram", "left")
-    total = lambda own: F.sum(F.col(own) + F.coalesce(f"more_{own.removeprefix('n_')}", F.lit(0)))
-    totals = found.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), total("n_known").alias("n_known"), total("base").alias("base_score"), total("gain").alias("gain")
+    # at most 1 / WORD_SHARE words, or one for each half of a part if these are more
+    least = min(WORD_SHARE * tokens, PART_STEPS / 2)
+    frequent = counts.filter(F.col("n") >= least).toPandas()
+    frequent = _Counts.of(frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64))
+    begun = frequent.get(np.array([_END]), 0)  # each text has one start and one end
+    frequent = _Counts.of(np.append(frequent.keys, _START), np.append(frequent.values, begun))
+    grid = np.ceil(np.sqrt(2 * frequent.values / PART_STEPS)).astype(np.int64)
+    grids = _Counts(frequent.keys[grid > 1], grid[grid > 1])
+    corpus = _Corpus(tokens, types, frequent, grids, 1 + 2 * tokens // PART_STEPS)
+
+    walked = texts.select("text", "learns", "doc").mapInPandas(partial(_walk, corpus=corpus), _STEPS)
+    walked.write.option("compression", "none").parquet(f"{folder}/steps")
+    asked = spark.read.parquet(f"{folder}/steps").select("part", F.explode(F.arrays_zip("asked", "learned")).alias("a"))
+    asked = asked.groupBy("part", F.col("a.asked").alias("key")).agg(F.sum("a.learned").alias("n"))
+    totals = asked.select("key", "n").unionAll(counts.filter(F.col("n") < least)).groupBy("key").agg(F.sum("n").alias("n"))
+    facts = asked.select("part", "key").join(totals, "key")
+
+    parts = spark.read.parquet(f"{folder}/steps").select("part", "n_words", "n_docs", "steps").groupBy("part")
+    weighed = parts.cogroup(facts.groupBy("part")).applyInPandas(lambda rows, known: _weigh(rows, known, corpus), _SCORES)
+    sums = weighed.groupBy("doc").agg(*[F.sum(c).alias(c) for c in ("copies", "n_tokens", "n_known", "base", "score")])
+    each = lambda c: F.col(c) / F.col("copies")
+    return texts.select("doc_id", "doc").join(sums, "doc").select(
+        "doc_id",
+        each("n_tokens").cast("long").alias("n_tokens"),
+        each("n_known").cast("long").alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        each("base").alias("base_score"),
+        each("score").alias("score"),
     )
-    return totals.select("doc_id", "n_tokens", "n_known", "base_score", (F.col("base_score") + F.col("gain")).alias("score"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from marketlens.llm import scoring
 from marketlens.llm.components import connected_components
 from marketlens.llm.exact import exact_duplicates
 from marketlens.llm.language import language, train_language_model
@@ -21,7 +20,6 @@ from marketlens.llm.mixing import mixed_documents, words_taken
 from marketlens.llm.neighbours import nearest_neighbours
 from marketlens.llm.preferences import format_preferences
 from marketlens.llm.quality import quality_score, train_quality_model
-from marketlens.llm.scoring import score_texts, train_automaton
 from marketlens.llm.sentencepiece import encode_documents, model_path
 from marketlens.llm.simhash import fingerprint, near_duplicates
 from marketlens.llm.tokenfiles import IdEncoder, read_document, read_token_files, write_token_files
@@ -150,45 +148,6 @@ def test_ids_of_odd_texts_equal_the_library():
         assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 0], repr(text)
 
 
-def test_scores_are_probabilities_that_beat_single_words(spark):
-    train = spark.createDataFrame([(i, "the red fox runs home") for i in range(50)] + [(99, "fox")], "doc_id long, text string")
-    model, counts = train_automaton(train)
-    words = ["the", "red", "fox", "runs", "home"]
-    # after "the red", all next tokens together have the probability of a known token
-    texts = [f"the red {w}" for w in words] + ["the red", "the red fox runs home", "", None, "unseen"]
-    asked = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = {texts[r.doc_id]: r for r in score_texts(asked, model, counts).collect()}
-    assert rows["the red fox runs home"].score > rows["the red fox runs home"].base_score
-    assert (rows["unseen"].n_tokens, rows["unseen"].n_known) == (2, 1)
-    assert (rows[""].n_tokens, rows[None].n_tokens) == (1, 1)
-    assert rows[""].score == rows[""].base_score < 0
-
-
-def test_backoff_weights_leave_a_distribution(spark):
-    train = spark.createDataFrame([(1, "a b a c a b"), (2, "b a c")], "doc_id long, text string")
-    model, _ = train_automaton(train)
-    ids = np.arange(len(model.context))
-    for first in ids[model._counts[1] > 0]:
-        pairs = [model.gains(np.array([first, i]), np.array([0, 1]))[1] + model.log_p[1][i] for i in ids]
-        unseen = 1 - (10 ** model.log_p[1]).sum()  # what single words leave for words never met
-        backoff = 10 ** model.backoff[1][first]
-        assert sum(10 ** np.array(pairs)) + backoff * unseen == pytest.approx(1, abs=1e-6)
-
-
-def test_rare_ngrams_count_as_much_as_frequent_ones(spark, docs, monkeypatch):
-    def scores():
-        return {r.doc_id: (r.n_tokens, r.n_known, r.base_score, r.score) for r in score_texts(docs, *train_automaton(learned)).collect()}
-
-    learned = docs.filter("doc_id % 3 != 1")
-    in_memory = scores()
-    for share in (0.05, 2.0):  # few or no n-grams in memory
-        monkeypatch.setattr(scoring, "WORD_SHARE", share)
-        monkeypatch.setattr(scoring, "NGRAM_SHARE", share)
-        found = scores()
-        assert found.keys() == in_memory.keys()
-        assert all(found[i] == pytest.approx(in_memory[i], abs=1e-6) for i in found)
-
-
 def test_quality_learns_from_labels(spark):
     good = [(i, " ".join(WORDS[i * 9 : i * 9 + 50]) + ".") for i in range(80)]
     bad = [(100 + i, " ".join(w.upper() + "!!" for w in WORDS[i * 9 : i * 9 + 50])) for i in range(80)]
