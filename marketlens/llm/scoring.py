@@ -32,14 +32,14 @@ from marketlens.llm.text import Vocabulary
 from marketlens.sources.storage import new_folder
 
 #: Words with at least this share of all tokens have their counts in memory; others get them by a join.
-WORD_SHARE = 1e-6
+WORD_SHARE = 1e-7
 #: Steps in one part of the automaton.
 PART_STEPS = 2_000_000
 #: Weight of the shorter state, in tokens, in the states of one and of two words.
 PRIORS = (20.0, 5.0)
 _SLICE_BYTES = 16 << 20
 _START, _END = (np.uint64(xxhash.xxh64_intdigest(w)).view(np.int64) for w in (b"\r", b"\n"))  # no word holds a line end
-_STEPS = "part long, n_words int, n_docs int, steps binary, asked array<long>, learned array<long>"
+_STEPS = "part long, n_frequent int, n_rare int, n_docs int, steps binary, asked array<long>, learned array<long>"
 _SCORES = "doc long, copies long, n_tokens long, n_known long, base double, score double"
 
 
@@ -75,11 +75,16 @@ class _Counts(NamedTuple):
         order = np.argsort(keys)
         return cls(keys[order], values[order])
 
-    def get(self, keys: np.ndarray, default: np.ndarray | int) -> np.ndarray:
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Places of the keys, -1 for those that are missing."""
         if not len(self.keys):
-            return np.full(len(keys), default) if np.isscalar(default) else default
+            return np.full(len(keys), -1)
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.values[at], default)
+        return np.where(self.keys[at] == keys, at, -1)
+
+    def get(self, keys: np.ndarray, default: np.ndarray | int) -> np.ndarray:
+        at = self.find(keys)
+        return np.where(at >= 0, np.append(self.values, 0)[at], default)
 
 
 class _Corpus(NamedTuple):
@@ -115,12 +120,16 @@ def _walk(batches: Iterator[pd.DataFrame], corpus: _Corpus) -> Iterator[pd.DataF
     for rows in _slices(batches):
         hashes, word, lengths = _tokens(rows["text"])
         hashes = np.append(hashes, _START)
+        place = corpus.words.find(hashes)  # frequent words come first, by their place in memory
+        by_place = np.lexsort((place, place < 0))
+        hashes, place, number = hashes[by_place], place[by_place], np.argsort(by_place)
+        word, start = number[word], number[-1]
         doc = np.repeat(np.arange(len(rows)), lengths)
         starts = np.cumsum(lengths) - lengths
         last = np.roll(word, 1)
-        last[starts] = len(hashes) - 1
+        last[starts] = start
         before = np.roll(last, 1)
-        before[starts] = len(hashes) - 1
+        before[starts] = start
 
         grid = corpus.grids.get(hashes, 1)
         deal = hashes.view(np.uint64) >> np.uint64(7)
@@ -130,8 +139,7 @@ def _walk(batches: Iterator[pd.DataFrame], corpus: _Corpus) -> Iterator[pd.DataF
         part = ((spread >> np.uint64(20)) % np.uint64(corpus.parts)).astype(np.int64)
         order = np.lexsort((word, last, part))
         doc, word, last, before, part = (x[order] for x in (doc, word, last, before, part))
-        rare = corpus.words.get(hashes, 0) == 0
-        rare[-1] = False
+        n_places = np.count_nonzero(place >= 0)
         doc_key, learns = rows["doc"].to_numpy(np.int64), rows["learns"].to_numpy(bool)
 
         found = []
@@ -140,9 +148,12 @@ def _walk(batches: Iterator[pd.DataFrame], corpus: _Corpus) -> Iterator[pd.DataF
             own, codes = np.unique(np.concatenate([before[a:b], last[a:b], word[a:b]]), return_inverse=True)
             docs, doc_code = np.unique(doc[a:b], return_inverse=True)
             size = b - a
-            data = [hashes[own].tobytes(), doc_key[docs].tobytes(), learns[docs].tobytes()]
+            frequent = np.searchsorted(own, n_places)
+            data = [_packed(np.diff(place[own[:frequent]], prepend=0)), hashes[own[frequent:]].tobytes()]
+            data += [doc_key[docs].tobytes(), learns[docs].tobytes()]
             steps = compress(b"".join([*data, _packed(codes[:size], codes[size : 2 * size], codes[2 * size :], doc_code)]))
-            asked = hashes[own[rare[own]]]
+            asked = np.unique(word[a:b])
+            asked = hashes[asked[asked >= n_places]]
             added = np.zeros(len(asked), np.int64)
             hot = np.flatnonzero(grid[last[a:b]] > 1) + a
             if len(hot):
@@ -150,24 +161,36 @@ def _walk(batches: Iterator[pd.DataFrame], corpus: _Corpus) -> Iterator[pd.DataF
                 keys, at = np.unique(np.concatenate([_pair(u, v, 1), _pair(v, w, 0)]), return_inverse=True)
                 added = np.append(added, np.bincount(at, np.tile(learns[doc[hot]], 2)).astype(np.int64))
                 asked = np.append(asked, keys)
-            found.append((part[a], len(own), len(docs), steps, asked, added))
-        yield pd.DataFrame(found, columns=["part", "n_words", "n_docs", "steps", "asked", "learned"])
+            found.append((part[a], frequent, len(own) - frequent, len(docs), steps, asked, added))
+        yield pd.DataFrame(found, columns=[c.split()[0] for c in _STEPS.split(", ")])
+
+
+def _numbers(data: np.ndarray, columns: int) -> np.ndarray:
+    """What ``_packed`` made of so many columns."""
+    return np.ascontiguousarray(data.reshape(columns, 4, -1).transpose(0, 2, 1)).view("<u4")[:, :, 0].astype(np.int64)
+
+
+def _asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows in batches:
+        part = np.repeat(rows["part"].to_numpy(), [len(x) for x in rows["asked"]])
+        if len(part):
+            yield pd.DataFrame({"part": part, "key": np.concatenate(list(rows["asked"])), "n": np.concatenate(list(rows["learned"]))})
 
 
-def _unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, ...]:
+def _unpacked(rows: pd.DataFrame, frequent: np.ndarray) -> tuple[np.ndarray, ...]:
     """The words and texts of a part, which of the texts are learned, and per step the numbers of its three words and its text."""
     decompress = zstandard.ZstdDecompressor().decompress
     words, docs, learns, steps = [], [], [], []
     n_words = n_docs = 0
     for row in rows.itertuples():
         data = np.frombuffer(decompress(row.steps), np.uint8)
-        own, doc, learn, rest = np.split(data, np.cumsum([8 * row.n_words, 8 * row.n_docs, row.n_docs]))
-        codes = np.ascontiguousarray(rest.reshape(4, 4, -1).transpose(0, 2, 1)).view("<u4")[:, :, 0].astype(np.int64)
-        words.append(np.frombuffer(own.tobytes(), np.int64))
+        sizes = [4 * row.n_frequent, 8 * row.n_rare, 8 * row.n_docs, row.n_docs]
+        places, rare, doc, learn, rest = np.split(data, np.cumsum(sizes))
+        words += [frequent[np.cumsum(_numbers(places, 1)[0])], np.frombuffer(rare.tobytes(), np.int64)]
         docs.append(np.frombuffer(doc.tobytes(), np.int64))
         learns.append(learn.astype(bool))
-        steps.append(codes + np.array([[n_words], [n_words], [n_words], [n_docs]]))
-        n_words, n_docs = n_words + row.n_words, n_docs + row.n_docs
+        steps.append(_numbers(rest, 4) + np.array([[n_words], [n_words], [n_words], [n_docs]]))
+        n_words, n_docs = n_words + row.n_frequent + row.n_rare, n_docs + row.n_docs
     distinct, number = np.unique(np.concatenate(words), return_inverse=True)
     before, last, word, doc = np.concatenate(steps, axis=1)
     return distinct, np.concatenate(docs), np.concatenate(learns), number[before], number[last], number[word], doc
@@ -177,7 +200,7 @@ def _weigh(rows: pd.DataFrame, facts: pd.DataFrame, corpus: _Corpus) -> pd.DataF
     """Count the arcs of one part, and sum for each text the log weights of its steps there."""
     if rows.empty:
         return pd.DataFrame({c.split()[0]: [] for c in _SCORES.split(", ")})
-    words, docs, learns, before, last, word, doc = _unpacked(rows)
+    words, docs, learns, before, last, word, doc = _unpacked(rows, corpus.words.keys)
     known = _Counts.of(facts["key"].to_numpy(np.int64), facts["n"].to_numpy(np.int64))
     count = corpus.words.get(words, known.get(words, 0))
     learned = learns[doc].astype(float)
@@ -233,15 +256,13 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
     grids = _Counts(frequent.keys[grid > 1], grid[grid > 1])
     corpus = _Corpus(tokens, types, frequent, grids, 1 + 2 * tokens // PART_STEPS)
 
-    walked = texts.select("text", "learns", "doc").mapInPandas(partial(_walk, corpus=corpus), _STEPS)
-    walked.write.option("compression", "none").parquet(f"{folder}/steps")
-    asked = spark.read.parquet(f"{folder}/steps").select("part", F.explode(F.arrays_zip("asked", "learned")).alias("a"))
-    asked = asked.groupBy("part", F.col("a.asked").alias("key")).agg(F.sum("a.learned").alias("n"))
+    # both uses take all columns, so that they share one shuffle
+    steps = texts.select("text", "learns", "doc").mapInPandas(partial(_walk, corpus=corpus), _STEPS).repartition("part")
+    asked = steps.mapInPandas(_asked, "part long, key long, n long").groupBy("part", "key").agg(F.sum("n").alias("n"))
     totals = asked.select("key", "n").unionAll(counts.filter(F.col("n") < least)).groupBy("key").agg(F.sum("n").alias("n"))
-    facts = asked.select("part", "key").join(totals, "key")
+    facts = asked.select(F.col("part").alias("place"), "key").join(totals, "key")
 
-    parts = spark.read.parquet(f"{folder}/steps").select("part", "n_words", "n_docs", "steps").groupBy("part")
-    weighed = parts.cogroup(facts.groupBy("part")).applyInPandas(lambda rows, known: _weigh(rows, known, corpus), _SCORES)
+    weighed = steps.groupBy("part").cogroup(facts.groupBy("place")).applyInPandas(lambda rows, known: _weigh(rows, known, corpus), _SCORES)
     sums = weighed.groupBy("doc").agg(*[F.sum(c).alias(c) for c in ("copies", "n_tokens", "n_known", "base", "score")])
     each = lambda c: F.col(c) / F.col("copies")
     return texts.select("doc_id", "doc").join(sums, "doc").select(
