@@ -37,7 +37,7 @@ WORD_SHARE = 1e-7
 PART_STEPS = 2_000_000
 #: Weight of the shorter state, in tokens, in the states of one and of two words.
 PRIORS = (20.0, 5.0)
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 8 << 20
 _START, _END = (np.uint64(xxhash.xxh64_intdigest(w)).view(np.int64) for w in (b"\r", b"\n"))  # no word holds a line end
 _STEPS = "part long, n_frequent int, n_rare int, n_docs int, steps binary, asked array<long>, learned array<long>"
 _SCORES = "doc long, copies long, n_tokens long, n_known long, base double, score double"
@@ -105,6 +105,17 @@ def _pair(first: np.ndarray, second: np.ndarray, side: int) -> np.ndarray:
     return ((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) + np.uint64(side)).view(np.int64)
 
 
+def _parts(hashes: np.ndarray, before: np.ndarray, last: np.ndarray, word: np.ndarray, grid: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each step: by its last word, and for very frequent ones by the cell of their grid."""
+    scattered = lambda x: ((x * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(20)) % np.uint64(parts)
+    part = scattered(hashes.view(np.uint64))[last].astype(np.int64)
+    hot = np.flatnonzero(grid[last] > 1)
+    deal, side = hashes.view(np.uint64) >> np.uint64(7), grid[last[hot]].astype(np.uint64)
+    cell = (deal[before[hot]] % side) * side + deal[word[hot]] % side
+    part[hot] = scattered(hashes.view(np.uint64)[last[hot]] + cell * np.uint64(0x9E3779B97F4A7C15))
+    return part
+
+
 def _packed(*columns: np.ndarray) -> bytes:
     """32-bit numbers, compressed by byte position."""
     return b"".join(np.ascontiguousarray(c.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes() for c in columns)
@@ -122,9 +133,9 @@ def _walk(batches: Iterator[pd.DataFrame], corpus: _Corpus) -> Iterator[pd.DataF
         hashes = np.append(hashes, _START)
         place = corpus.words.find(hashes)  # frequent words come first, by their place in memory
         by_place = np.lexsort((place, place < 0))
-        hashes, place, number = hashes[by_place], place[by_place], np.argsort(by_place)
+        hashes, place, number = hashes[by_place], place[by_place], np.argsort(by_place).astype(np.int32)
         word, start = number[word], number[-1]
-        doc = np.repeat(np.arange(len(rows)), lengths)
+        doc = np.repeat(np.arange(len(rows), dtype=np.int32), lengths)
         starts = np.cumsum(lengths) - lengths
         last = np.roll(word, 1)
         last[starts] = start
@@ -132,11 +143,7 @@ def _walk(batches: Iterator[pd.DataFrame], corpus: _Corpus) -> Iterator[pd.DataF
         before[starts] = start
 
         grid = corpus.grids.get(hashes, 1)
-        deal = hashes.view(np.uint64) >> np.uint64(7)
-        side = grid[last].astype(np.uint64)
-        cell = (deal[before] % side) * side + deal[word] % side
-        spread = (hashes.view(np.uint64)[last] + cell * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
-        part = ((spread >> np.uint64(20)) % np.uint64(corpus.parts)).astype(np.int64)
+        part = _parts(hashes, before, last, word, grid, corpus.parts)
         order = np.lexsort((word, last, part))
         doc, word, last, before, part = (x[order] for x in (doc, word, last, before, part))
         n_places = np.count_nonzero(place >= 0)
