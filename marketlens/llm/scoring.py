@@ -174,7 +174,7 @@ def _walk(batches: Iterator[pd.DataFrame], corpus: _Corpus) -> Iterator[pd.DataF
 
 def _numbers(data: np.ndarray, columns: int) -> np.ndarray:
     """What ``_packed`` made of so many columns."""
-    return np.ascontiguousarray(data.reshape(columns, 4, -1).transpose(0, 2, 1)).view("<u4")[:, :, 0].astype(np.int64)
+    return np.ascontiguousarray(data.reshape(columns, 4, -1).transpose(0, 2, 1)).view("<i4")[:, :, 0]
 
 
 def _asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -196,9 +196,10 @@ def _unpacked(rows: pd.DataFrame, frequent: np.ndarray) -> tuple[np.ndarray, ...
         words += [frequent[np.cumsum(_numbers(places, 1)[0])], np.frombuffer(rare.tobytes(), np.int64)]
         docs.append(np.frombuffer(doc.tobytes(), np.int64))
         learns.append(learn.astype(bool))
-        steps.append(_numbers(rest, 4) + np.array([[n_words], [n_words], [n_words], [n_docs]]))
+        steps.append(_numbers(rest, 4) + np.array([[n_words], [n_words], [n_words], [n_docs]], np.int32))
         n_words, n_docs = n_words + row.n_frequent + row.n_rare, n_docs + row.n_docs
     distinct, number = np.unique(np.concatenate(words), return_inverse=True)
+    number = number.astype(np.int32)
     before, last, word, doc = np.concatenate(steps, axis=1)
     return distinct, np.concatenate(docs), np.concatenate(learns), number[before], number[last], number[word], doc
 
@@ -215,7 +216,8 @@ def _weigh(rows: pd.DataFrame, facts: pd.DataFrame, corpus: _Corpus) -> pd.DataF
 
     def arcs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Number of each step's pair, the pairs, and how often learned texts have them."""
-        number, pairs = pd.factorize(first * len(words) + second)
+        number, pairs = pd.factorize(first.astype(np.int64) * len(words) + second)
+        number = number.astype(np.int32)
         return number, pairs, np.bincount(number, learned, len(pairs))
 
     context, pairs, n_context = arcs(before, last)
