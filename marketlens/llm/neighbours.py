@@ -256,7 +256,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, beam: i
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest others of each row where ``is_query`` holds.
 
     ``vectors(vec_id, embedding)``; nearness is the cosine, ties go to the
-    smaller vec_id.  Vectors that are null, zero, of another length than most,
+    smaller vec_id; cosines that differ only by rounding are ties.  Vectors that are null, zero, of another length than most,
     or hold a null or non-finite component take no part.  Equal vectors are
     found through one node, which names as many of them as a result can hold.
     """
@@ -281,9 +281,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, beam: i
     near = found.unionAll(_in_cells(nodes, codes, starts, k + 1)).distinct()
     own = nodes.select("node", F.col("embedding").alias("x"))
     others = nodes.select(F.col("node").alias("other"), F.col("embedding").alias("y"), "members")
-    scored = near.join(own, "node").join(others, "other").select("node", F.round(_cosine(F.col("x"), F.col("y")), DIGITS).alias("score"), F.explode("members").alias("vec_id"))
-    best = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "vec_id"))
+    scored = near.join(own, "node").join(others, "other")
+    scored = scored.select("node", _cosine(F.col("x"), F.col("y")).alias("score"), F.explode("members").alias("vec_id"))
+    nearest_first = F.round("score", DIGITS).desc(), F.col("vec_id")
+    best = F.row_number().over(Window.partitionBy("node").orderBy(*nearest_first))
     scored = scored.withColumn("place", best).filter(F.col("place") <= k + 1)
     results = asked.join(scored, "node").filter(F.col("query_id") != F.col("vec_id"))
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(*nearest_first))
     return results.withColumn("rank", place).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
