@@ -8,7 +8,7 @@ import pytest
 
 from marketlens.operators.events import tag_events
 from marketlens.operators.joins import band_join, interval_join
-from marketlens.operators.models import history_counts
+from marketlens.operators.models import history_counts, spread_groups
 from marketlens.operators.quantiles import exact_median
 from marketlens.plans import ingest
 from marketlens.plans.models import forecast_valuation
@@ -74,3 +74,16 @@ def test_series_codes_that_look_like_numbers_stay_apart(spark, tmp_path):
         ingest.merge_delivery(spark, feed, str(tmp_path / "curated"))
     merged = ingest.read_by_series(spark, str(tmp_path / "curated"))
     assert sorted(r.series_id for r in merged.collect()) == ["007", "7"]
+
+
+def test_groups_are_spread_without_a_partition_setting(spark):
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    rows = spark.createDataFrame([(f"S{i}", i) for i in range(20)], "series_id string, x int")
+    spark.conf.unset(setting)
+    try:
+        spread = spread_groups(rows)
+        assert spread.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        assert sorted(r.x for r in spread.collect()) == list(range(20))
+    finally:
+        spark.conf.set(setting, before)
