@@ -14,14 +14,15 @@ def _contract(links: DataFrame, larger_only: bool) -> DataFrame:
     ``larger_only`` moves a node's larger neighbours; otherwise a node and its
     smaller neighbours are moved.  The smallest neighbour is aggregated before
     the shuffle and joined back, so a node with very many links is never
-    gathered in one place.
+    gathered in one place.  The join is a merge: a broadcast would pass a row
+    for every node through the driver.
     """
     if larger_only:
         both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     else:
         both = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-    known = both.join(smallest, "a")
+    known = both.join(smallest.hint("merge"), "a")
     if larger_only:
         moved = known.filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))
     else:

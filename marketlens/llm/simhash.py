@@ -102,6 +102,8 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     ``prints`` holds each fingerprint once.  Candidates meet at an anchor of
     half the bits and are compared there; a crowded anchor is an ordinary
     skewed join key, whose rows Spark splits over tasks.  Pairs may repeat.
+    Tables with a row for each fingerprint grow with the corpus, so they are
+    merged and never broadcast, which would pass them through the driver.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("two halves cover thresholds up to 3 bits")
@@ -109,7 +111,7 @@ def close_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     home = placed.filter("home").select("half", "anchor", F.col("print").alias("a"))
     near = placed.select("half", "anchor", F.col("print").alias("b"))
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return home.join(near, ["half", "anchor"]).filter((F.col("a") != F.col("b")) & (apart <= max_bits)).select("a", "b")
+    return home.hint("merge").join(near, ["half", "anchor"]).filter((F.col("a") != F.col("b")) & (apart <= max_bits)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -124,11 +126,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     prints = checkpointed(docs.select("doc_id", fingerprints(F.col("text"), shingle_words).alias("print")))
     nodes = prints.groupBy("print").agg(F.min("doc_id").alias("node"))
     pairs = close_pairs(nodes.select("print"), max_bits)
-    links = pairs.join(nodes.select(F.col("print").alias("a"), F.col("node").alias("from")), "a").join(
-        nodes.select(F.col("print").alias("b"), F.col("node").alias("to")), "b"
+    links = pairs.join(nodes.select(F.col("print").alias("a"), F.col("node").alias("from")).hint("merge"), "a").join(
+        nodes.select(F.col("print").alias("b"), F.col("node").alias("to")).hint("merge"), "b"
     )
     components = connected_components(links.select(F.col("from").alias("a"), F.col("to").alias("b")))
-    nodes = nodes.join(components, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(nodes, "print").select(
+    nodes = nodes.join(components.hint("merge"), "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
+    return prints.join(nodes.hint("merge"), "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -2,7 +2,9 @@
 
 import random
 
-from marketlens.llm.simhash import close_pairs
+from marketlens.llm.components import _contract
+from marketlens.llm.simhash import close_pairs, near_duplicates
+from pyspark.sql import functions as F
 
 
 def test_links_at_one_to_three_bits_and_no_others(spark):
@@ -17,3 +19,15 @@ def test_links_at_one_to_three_bits_and_no_others(spark):
     assert apart == {1, 2, 3}
     prints = spark.createDataFrame([(v,) for v in signed], "print long").repartition(4)
     assert {frozenset(r) for r in close_pairs(prints).collect()} == expected
+
+
+def test_tables_that_grow_with_the_corpus_are_not_broadcast(spark, capsys):
+    texts = [(i, f"one two three four {i // 2}") for i in range(8)]
+    pairs = spark.createDataFrame([(1, 2), (2, 3)], "a long, b long")
+    found = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"))
+    for table in (found, close_pairs(pairs.select(F.col("a").alias("print"))), _contract(pairs, larger_only=True)):
+        assert table.collect()
+        capsys.readouterr()
+        table.explain()  # after the run, with the joins that Spark chose by the tables' sizes
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
