@@ -1,7 +1,9 @@
 """From raw documents to token ids for training: filter, de-duplicate, mix, encode.
 
 Each stage is a function of (spark, docs, data_dir) to a DataFrame.  Its result
-is written as Parquet and read again as the next stage's documents.
+is written as Parquet and read again as the next stage's documents.  The ids of
+copies grow with the corpus, so they are merged with the documents and never
+broadcast, which would pass them through the driver.
 """
 
 from __future__ import annotations
@@ -27,13 +29,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each distinct text."""
     copies = exact_duplicates(docs).filter("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near-duplicates."""
     copies = near_duplicates(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    return docs.join(copies.hint("merge"), "doc_id", "left_anti")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
