@@ -22,6 +22,18 @@ def test_parts_follow_the_payments(spark, tmp_path, monkeypatch):
     assert {tuple(r)[1:] for r in found.collect()} in ({(2205.0, 241)}, {(241, 2205.0)})
 
 
+def test_ledger_moves_tickets_and_not_payments(spark, tmp_path, capsys):
+    terms = (1000.0, 990.0, 6.0, dt.date(2020, 1, 15), "Monthly", dt.date(2021, 1, 20), None, dt.datetime(2020, 1, 15))
+    rows = [(i, "ZZ0000000001", "Issuer", "BOOK", *terms) for i in range(10)]
+    spark.createDataFrame(rows, TICKETS).write.parquet(str(tmp_path / "bond_trades.parquet"))
+    ledger = bonds.cashflow_ledger(spark, str(tmp_path))
+    assert ledger.count() == 10 * 13  # the purchase and 12 months with payments
+    capsys.readouterr()
+    ledger.explain()
+    above_the_payments = capsys.readouterr().out.split("Union")[0]
+    assert "Window" in above_the_payments and "Exchange" not in above_the_payments
+
+
 def test_yields_out_of_range_or_without_a_price_are_null(spark):
     rows = [(1.0, 3, 80.0, 1080.0, 1000.0), (1.0, 3, 80.0, 1080.0, None), (1.0, 3, 80.0, 1080.0, 0.001), (2.0, 1, 0.0, 1000.0, 1000.0)]
     flows = spark.createDataFrame(rows, "f double, n int, coupon double, last double, target double")
