@@ -8,6 +8,7 @@ from marketlens.plans import models
 
 JOBS = [
     models.gradient_boosting_predictions,
+    models.held_out_predictions,
 ]
 
 
