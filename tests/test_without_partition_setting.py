@@ -9,6 +9,7 @@ from marketlens.plans import models
 JOBS = [
     models.gradient_boosting_predictions,
     models.held_out_predictions,
+    models.knn_predictions,
 ]
 
 
