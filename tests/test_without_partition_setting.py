@@ -10,6 +10,7 @@ JOBS = [
     models.gradient_boosting_predictions,
     models.held_out_predictions,
     models.knn_predictions,
+    models.metrics_long,
 ]
 
 
