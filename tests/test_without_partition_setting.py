@@ -11,6 +11,7 @@ JOBS = [
     models.held_out_predictions,
     models.knn_predictions,
     models.metrics_long,
+    models.model_forecast_paths,
 ]
 
 
