@@ -12,6 +12,7 @@ JOBS = [
     models.knn_predictions,
     models.metrics_long,
     models.model_forecast_paths,
+    models.model_leaderboard,
 ]
 
 
