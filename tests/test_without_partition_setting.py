@@ -13,6 +13,7 @@ JOBS = [
     models.metrics_long,
     models.model_forecast_paths,
     models.model_leaderboard,
+    models.model_pair_comparison,
 ]
 
 
