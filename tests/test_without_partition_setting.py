@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from marketlens.plans import models
+from marketlens.plans import backtests, models
 
 JOBS = [
     models.gradient_boosting_predictions,
@@ -14,6 +14,7 @@ JOBS = [
     models.model_forecast_paths,
     models.model_leaderboard,
     models.model_pair_comparison,
+    backtests.published_forecasts,
 ]
 
 
