@@ -15,6 +15,7 @@ JOBS = [
     models.model_leaderboard,
     models.model_pair_comparison,
     backtests.published_forecasts,
+    models.random_forest_predictions,
 ]
 
 
