@@ -16,6 +16,7 @@ JOBS = [
     models.model_pair_comparison,
     backtests.published_forecasts,
     models.random_forest_predictions,
+    models.pooled_valuation_model_comparison,
 ]
 
 
