@@ -17,6 +17,7 @@ JOBS = [
     backtests.published_forecasts,
     models.random_forest_predictions,
     models.pooled_valuation_model_comparison,
+    models.regression_metrics,
 ]
 
 
