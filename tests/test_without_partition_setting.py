@@ -18,6 +18,7 @@ JOBS = [
     models.random_forest_predictions,
     models.pooled_valuation_model_comparison,
     models.regression_metrics,
+    models.residual_density,
 ]
 
 
