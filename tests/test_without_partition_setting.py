@@ -19,6 +19,7 @@ JOBS = [
     models.pooled_valuation_model_comparison,
     models.regression_metrics,
     models.residual_density,
+    models.residual_histogram,
 ]
 
 
