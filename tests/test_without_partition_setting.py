@@ -20,6 +20,7 @@ JOBS = [
     models.regression_metrics,
     models.residual_density,
     models.residual_histogram,
+    models.residual_sigma,
 ]
 
 
