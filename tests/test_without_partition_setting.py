@@ -21,6 +21,7 @@ JOBS = [
     models.residual_density,
     models.residual_histogram,
     models.residual_sigma,
+    models.stand_in_predictions,
 ]
 
 
