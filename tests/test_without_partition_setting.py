@@ -22,6 +22,7 @@ JOBS = [
     models.residual_histogram,
     models.residual_sigma,
     models.stand_in_predictions,
+    models.technical_forecast,
 ]
 
 
