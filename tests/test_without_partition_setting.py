@@ -23,6 +23,7 @@ JOBS = [
     models.residual_sigma,
     models.stand_in_predictions,
     models.technical_forecast,
+    models.technical_model_comparison,
 ]
 
 
