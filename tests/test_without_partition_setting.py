@@ -24,6 +24,7 @@ JOBS = [
     models.stand_in_predictions,
     models.technical_forecast,
     models.technical_model_comparison,
+    models.technical_leaderboard,
 ]
 
 
