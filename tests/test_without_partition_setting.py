@@ -25,6 +25,7 @@ JOBS = [
     models.technical_forecast,
     models.technical_model_comparison,
     models.technical_leaderboard,
+    models.test_residuals,
 ]
 
 
