@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from marketlens.plans import backtests, models
+from marketlens.sources.tables import load_market
 
 JOBS = [
     models.gradient_boosting_predictions,
@@ -49,3 +50,14 @@ def test_plans_without_a_partition_setting(spark, feed, job):
         assert "series_id" in job(spark, feed).columns
     finally:
         spark.conf.set(setting, before)
+
+
+def test_refreshed_models_need_no_partition_setting(spark, feed):
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.unset(setting)
+    try:
+        metrics, forecasts = models.valuation_models(load_market(spark, feed), 5)
+        assert "rmse" in metrics.columns and "series_id" in forecasts.columns
+    finally:
+        spark.conf.set(setting, before)
