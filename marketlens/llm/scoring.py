@@ -23,9 +23,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.text import Vocabulary
@@ -177,18 +179,22 @@ def _numbers(data: np.ndarray, columns: int) -> np.ndarray:
     return np.ascontiguousarray(data.reshape(columns, 4, -1).transpose(0, 2, 1)).view("<i4")[:, :, 0]
 
 
-def _asked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
-        part = np.repeat(rows["part"].to_numpy(), [len(x) for x in rows["asked"]])
-        if len(part):
-            yield pd.DataFrame({"part": part, "key": np.concatenate(list(rows["asked"])), "n": np.concatenate(list(rows["learned"]))})
+def _asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each key that a part asks for; Arrow leaves the steps, which come along, where they are."""
+    for batch in batches:
+        keys = batch.column("asked")
+        part = batch.column("part").take(pc.list_parent_indices(keys))
+        yield pa.RecordBatch.from_arrays([part, keys.flatten(), batch.column("learned").flatten()], ["part", "key", "n"])
 
 
 def _unpacked(rows: pd.DataFrame, frequent: np.ndarray) -> tuple[np.ndarray, ...]:
     """The words and texts of a part, which of the texts are learned, and per step the numbers of its three words and its text."""
     decompress = zstandard.ZstdDecompressor().decompress
-    words, docs, learns, steps = [], [], [], []
-    n_words = n_docs = 0
+    words, docs, learns = [], [], []
+    n_words = n_docs = n_steps = 0
+    sizes = [zstandard.frame_content_size(s) for s in rows["steps"]]
+    about = 4 * rows["n_frequent"] + 8 * rows["n_rare"] + 9 * rows["n_docs"]
+    steps = np.empty((4, int(sum(sizes) - about.sum()) // 16), np.int32)  # filled in place, as it is most of a part
     for row in rows.itertuples():
         data = np.frombuffer(decompress(row.steps), np.uint8)
         sizes = [4 * row.n_frequent, 8 * row.n_rare, 8 * row.n_docs, row.n_docs]
@@ -196,12 +202,15 @@ def _unpacked(rows: pd.DataFrame, frequent: np.ndarray) -> tuple[np.ndarray, ...
         words += [frequent[np.cumsum(_numbers(places, 1)[0])], np.frombuffer(rare.tobytes(), np.int64)]
         docs.append(np.frombuffer(doc.tobytes(), np.int64))
         learns.append(learn.astype(bool))
-        steps.append(_numbers(rest, 4) + np.array([[n_words], [n_words], [n_words], [n_docs]], np.int32))
-        n_words, n_docs = n_words + row.n_frequent + row.n_rare, n_docs + row.n_docs
+        own = steps[:, n_steps : n_steps + len(rest) // 16]
+        own[:] = _numbers(rest, 4)
+        own += np.array([[n_words], [n_words], [n_words], [n_docs]], np.int32)
+        n_words, n_docs, n_steps = n_words + row.n_frequent + row.n_rare, n_docs + row.n_docs, n_steps + own.shape[1]
     distinct, number = np.unique(np.concatenate(words), return_inverse=True)
     number = number.astype(np.int32)
-    before, last, word, doc = np.concatenate(steps, axis=1)
-    return distinct, np.concatenate(docs), np.concatenate(learns), number[before], number[last], number[word], doc
+    for column in steps[:3]:
+        column[:] = number[column]
+    return distinct, np.concatenate(docs), np.concatenate(learns), *steps
 
 
 def _weigh(rows: pd.DataFrame, facts: pd.DataFrame, corpus: _Corpus) -> pd.DataFrame:
@@ -211,14 +220,21 @@ def _weigh(rows: pd.DataFrame, facts: pd.DataFrame, corpus: _Corpus) -> pd.DataF
     words, docs, learns, before, last, word, doc = _unpacked(rows, corpus.words.keys)
     known = _Counts.of(facts["key"].to_numpy(np.int64), facts["n"].to_numpy(np.int64))
     count = corpus.words.get(words, known.get(words, 0))
-    learned = learns[doc].astype(float)
+    learned = learns[doc]
     spread = corpus.grids.get(words, 1) > 1
 
+    def seen(number: np.ndarray, size: int) -> np.ndarray:
+        """How often learned texts have each number."""
+        return np.bincount(number[learned], minlength=size)
+
     def arcs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Number of each step's pair, the pairs, and how often learned texts have them."""
-        number, pairs = pd.factorize(first.astype(np.int64) * len(words) + second)
+        pair = first.astype(np.int64)
+        pair *= len(words)
+        pair += second
+        number, pairs = pd.factorize(pair)
         number = number.astype(np.int32)
-        return number, pairs, np.bincount(number, learned, len(pairs))
+        return number, pairs, seen(number, len(pairs))
 
     context, pairs, n_context = arcs(before, last)
     first, second = pairs // len(words), pairs % len(words)
@@ -226,7 +242,7 @@ def _weigh(rows: pd.DataFrame, facts: pd.DataFrame, corpus: _Corpus) -> pd.DataF
     short, pairs, n_short = arcs(last, word)
     first, second = pairs // len(words), pairs % len(words)
     n_short = np.where(spread[first], known.get(_pair(words[first], words[second], 0), 0), n_short)
-    n_last = np.where(spread, count, np.bincount(last, learned, len(words)))
+    n_last = np.where(spread, count, seen(last, len(words)))
 
     single = (count + 0.5) / (corpus.tokens + 0.5 * (corpus.types + 1))
     after_one = (n_short + PRIORS[0] * single[second]) / (n_last[first] + PRIORS[0])
@@ -267,9 +283,10 @@ def score_texts(docs: DataFrame, learns: Column) -> DataFrame:
 
     # both uses take all columns, so that they share one shuffle
     steps = texts.select("text", "learns", "doc").mapInPandas(partial(_walk, corpus=corpus), _STEPS).repartition("part")
-    asked = steps.mapInPandas(_asked, "part long, key long, n long").groupBy("part", "key").agg(F.sum("n").alias("n"))
-    totals = asked.select("key", "n").unionAll(counts.filter(F.col("n") < least)).groupBy("key").agg(F.sum("n").alias("n"))
-    facts = asked.select(F.col("part").alias("place"), "key").join(totals, "key")
+    asked = steps.mapInArrow(_asked, "part long, key long, n long").groupBy("part", "key").agg(F.sum("n").alias("n"))
+    known = counts.filter(F.col("n") < least).select(F.lit(None).cast("long").alias("part"), F.col("word").alias("key"), "n")
+    total = F.sum("n").over(Window.partitionBy("key"))  # a key has a row for each part at most
+    facts = asked.unionAll(known).select(F.col("part").alias("place"), "key", total.alias("n")).filter("place is not null")
 
     weighed = steps.groupBy("part").cogroup(facts.groupBy("place")).applyInPandas(lambda rows, known: _weigh(rows, known, corpus), _SCORES)
     sums = weighed.groupBy("doc").agg(*[F.sum(c).alias(c) for c in ("copies", "n_tokens", "n_known", "base", "score")])
