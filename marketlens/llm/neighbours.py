@@ -3,7 +3,8 @@
 Equal vectors are one node.  A first graph comes from random projections, which
 deal the nodes into cells that are compared inside.  Then neighbours of
 neighbours are joined, round by round: all nodes around a centre meet there,
-and each learns of its nearest.  A search starts at the query's own node, and
+and each learns of its nearest.  Only what is new since the last round is
+compared, and only what a node's list has room for is passed on.  A search starts at the query's own node, and
 each hop opens the best nodes found so far, until all of them are open.  All of
 this runs on vectors of one byte per component, which cannot tell nearly equal
 vectors apart.  So each query is also compared with the original vectors of all
@@ -178,25 +179,56 @@ def _unopened(lists: DataFrame) -> tuple[int, int]:
 
 
 def _around(graph: DataFrame, codes: DataFrame, degree: int) -> DataFrame:
-    """``(centre, node, code)``: the neighbours of each node and the nearest of those that it is a neighbour of."""
-    edges = graph.select(F.col("node").alias("centre"), F.explode(F.arrays_zip("near", "sim")).alias("e"))
-    edges = edges.select("centre", F.col("e.near").alias("node"), F.col("e.sim").alias("sim"))
-    back = edges.select(F.col("node").alias("centre"), F.col("centre").alias("node"), "sim")
+    """``(centre, new, node, code, ...)``: the neighbours of each node and the nearest of those that it is a neighbour of.
+
+    ``new`` tells whether the link between the two is not opened; what else ``codes`` has of a node follows.
+    """
+    edges = graph.select(F.col("node").alias("centre"), F.explode(F.arrays_zip("near", "sim", "opened")).alias("e"))
+    edges = edges.select("centre", F.col("e.near").alias("node"), F.col("e.sim").alias("sim"), (~F.col("e.opened")).alias("new"))
+    back = edges.select(F.col("node").alias("centre"), F.col("centre").alias("node"), "sim", "new")
     rank = F.row_number().over(Window.partitionBy("centre").orderBy(F.desc("sim"), "node"))
     back = back.withColumn("rank", rank).filter(F.col("rank") <= degree)
-    both = edges.select("centre", "node").unionAll(back.select("centre", "node"))
-    return both.join(codes, "node").select("centre", "node", "code")
+    both = edges.select("centre", "node", "new").unionAll(back.select("centre", "node", "new"))
+    return both.join(codes, "node").select("centre", "new", *codes.columns)
 
 
-def _descend(graph: DataFrame, codes: DataFrame, degree: int) -> DataFrame:
-    """One round: nodes that share a neighbour are compared.  Links that are not new count as opened."""
+def _met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Compare the nodes of ``(centre, new, node, code, bound)`` around each centre and list what they learn.
+
+    Two nodes that are both not new have met there before.  A node learns of
+    up to ``_TOLD`` others, and only of those more similar than its ``bound``.
+    """
+    for rows in _whole_groups(batches, "centre"):
+        centre, node, new = (rows[c].to_numpy() for c in ("centre", "node", "new"))
+        order = np.lexsort((~new.astype(bool), node, centre))
+        once = np.ones(len(order), bool)
+        once[1:] = (np.diff(centre[order]) != 0) | (np.diff(node[order]) != 0)
+        rows = rows.iloc[order[once]]
+        centre, node, new, bound = (rows[c].to_numpy() for c in ("centre", "node", "new", "bound"))
+        new, x = new.astype(bool), _unit(rows["code"])
+        cuts = np.append(np.flatnonzero(np.diff(centre, prepend=centre[0] - 1)), len(centre))
+        found = []
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if b - a < 2 or not new[a:b].any():
+                continue
+            sim = (x[a:b] @ x[a:b].T).round(_CODE_DIGITS)
+            sim[~(new[a:b, None] | new[a:b])] = -2
+            np.fill_diagonal(sim, -2)
+            best = np.argpartition(-sim, min(_TOLD, b - a - 1) - 1, axis=1)[:, :_TOLD]
+            values = np.take_along_axis(sim, best, axis=1)
+            who, which = np.nonzero(values > bound[a:b, None])
+            found.append((node[a + who], node[a + best[who, which]], values[who, which]))
+        told, near, sim = (np.concatenate(v) for v in zip(*found)) if found else (node[:0],) * 3
+        if len(told):
+            yield _lists(told, near, sim, np.zeros(len(told), bool))
 
-    def met(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in _whole_groups(batches, "centre"):
-            found = [_told(group.drop_duplicates("node"), _TOLD) for _, group in rows.groupby("centre")]
-            yield pd.concat(found, ignore_index=True)
 
-    told = _by(_around(graph, codes, degree), "centre").mapInPandas(met, _LISTS)
+def _descend(graph: DataFrame, codes: DataFrame, degree: int) -> DataFrame:
+    """One round: nodes that share a neighbour are compared.  Links that are not new count as opened."""
+    # what is no more similar than the last of a full list has no place in it
+    bound = F.when(F.size("near") >= degree, F.array_min("sim")).alias("bound")
+    bounded = codes.join(graph.select("node", bound), "node", "left").fillna(-2.0, "bound")
+    told = _by(_around(graph, bounded, degree), "centre").mapInPandas(_met, _LISTS)
     return _nearest_of(_all_opened(graph).unionAll(told), degree)
 
 
