@@ -22,8 +22,9 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 SPACE = "▁"
-#: Most stretches of text, and pairs of pieces, that an encoder remembers; long stretches are not worth it.
-_CACHED = 600_000
+#: Most stretches of text that an encoder remembers, those before them aside, and most pairs of pieces; long stretches are not worth it.
+_CACHED = 100_000
+_PAIRS = 400_000
 _LONGEST = 64
 _TEXTS = 512
 
@@ -69,6 +70,7 @@ class Pieces:
         self._prefix = spec.normalizer_spec.add_dummy_prefix
         self._apart: dict[tuple[int, int], bool] = {}
         self._known: dict[str, bytes] = {}
+        self._before: dict[str, bytes] = {}
         return automaton
 
     def _stay_apart(self, left: int, right: int) -> bool:
@@ -139,12 +141,13 @@ class Pieces:
         automaton = self._automaton
         if not text or not automaton:
             return np.zeros(0, np.int32)
-        known = self._known
+        if len(self._known) > _CACHED:  # what is met again is taken over, so frequent stretches are never forgotten
+            self._before, self._known = self._known, {}
+        if len(self._apart) > _PAIRS:
+            self._apart.clear()
+        known, before = self._known, self._before
         stretches = self._stretch.findall((SPACE if self._prefix else "") + text.replace(" ", SPACE))
-        for cached in (known, self._apart):
-            if len(cached) > _CACHED:
-                cached.clear()
-        solved = {s: array("i", self._solve(s)).tobytes() for s in set(stretches).difference(known)}
+        solved = {s: before.get(s) or array("i", self._solve(s)).tobytes() for s in set(stretches).difference(known)}
         ids = b"".join([solved.get(s) or known[s] for s in stretches])
         known.update((s, i) for s, i in solved.items() if len(s) <= _LONGEST)
         return np.frombuffer(ids, np.int32)

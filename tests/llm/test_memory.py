@@ -5,7 +5,7 @@ import tracemalloc
 import numpy as np
 import pandas as pd
 
-from marketlens.llm import scoring
+from marketlens.llm import scoring, sentencepiece
 
 
 def test_weighing_a_part_takes_a_bounded_memory_a_step():
@@ -27,3 +27,14 @@ def test_weighing_a_part_takes_a_bounded_memory_a_step():
     assert found["n_tokens"].sum() == lengths.sum()
     assert peak < 100 * lengths.sum()
 
+
+def test_encoder_forgets_rare_stretches_and_keeps_frequent_ones(monkeypatch):
+    monkeypatch.setattr(sentencepiece, "_CACHED", 50)
+    pieces = sentencepiece.Pieces(sentencepiece.model_path())
+    solved = []
+    solve = pieces._solve
+    monkeypatch.setattr(pieces, "_solve", lambda s: solved.append(s) or solve(s))
+    for i in range(500):
+        assert pieces.decode(pieces.encode(f"often x{i}")) == f"often x{i}"
+    assert sum("often" in s for s in solved) == 1
+    assert len(pieces._known) <= 60
